@@ -462,3 +462,25 @@ def refresh_dashboard(spark, folder):
     run = new_run_dir(spark, "dashboard")
     inputs = read_inputs(spark, folder)
     return publish_dashboard(spark, inputs.raw, inputs.catalogs, run)
+
+
+# -- models ----------------------------------------------------------------
+
+def client_clusters(spark, folder, k=5):
+    """K-means clusters of clients by their latest asset-class mix."""
+    return reports.client_clusters(*_holdings_and_latest(spark, folder), k=k)
+
+
+def risk_profile_classifier(spark, folder):
+    """Predicted risk profile per client from its latest mix, with mismatches flagged."""
+    return reports.risk_profile_classifier(*_holdings_and_latest(spark, folder))
+
+
+def aum_forecast(spark, folder, horizon=6):
+    """Monthly average portfolio value with a forecast for the coming months."""
+    return reports.aum_forecast(curation(spark, folder).holdings, horizon)
+
+
+def client_attrition_model(spark, folder):
+    """Probability that each latest-date client is absent on the next snapshot date."""
+    return reports.client_attrition_model(curation(spark, folder).holdings)

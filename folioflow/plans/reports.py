@@ -283,3 +283,29 @@ def class_label_variants(h: DataFrame) -> DataFrame:
 
 def asset_class_conflicts(h: DataFrame) -> DataFrame:
     return label_conflicts(h, "asset", "asset_class")
+
+
+# -- models ----------------------------------------------------------------
+
+def client_clusters(h: DataFrame, latest: Column | None = None, k: int = 5) -> DataFrame:
+    from folioflow.operators.models import client_clusters as clusters
+
+    return clusters(latest_snapshot(h, latest), k)
+
+
+def risk_profile_classifier(h: DataFrame, latest: Column | None = None) -> DataFrame:
+    from folioflow.operators.models import risk_profile_classifier as classifier
+
+    return classifier(latest_snapshot(h, latest))
+
+
+def aum_forecast(h: DataFrame, horizon: int = 6) -> DataFrame:
+    from folioflow.operators.models import aum_forecast as forecast
+
+    return forecast(h, horizon)
+
+
+def client_attrition_model(h: DataFrame) -> DataFrame:
+    from folioflow.operators.models import client_attrition
+
+    return client_attrition(h)
