@@ -27,6 +27,7 @@ from folioflow.operators.cleaning import (
     type_rows,
     typing_reason_rows,
 )
+from folioflow.functions import valid_date
 from folioflow.operators.enrich import enrich, has_all_codes, prepared_catalogs
 from folioflow.rules import HOLDINGS_COLUMNS, RAW_COLUMNS, CurationRules
 from folioflow.sources.tables import Catalogs, Inputs
@@ -118,6 +119,22 @@ class Curation:
         return has_all_codes(rows, self.catalogs).agg(F.max("snapshot_date")).scalar()
 
 
+    def holdings_for(self, date: Column) -> DataFrame:
+        """Curated holdings of one snapshot date, parsing only rows that can carry it.
+
+        Plain integer texts read by a direct cast give the same value as the
+        full reading, so a row whose date parts read directly to another date
+        cannot land on ``date``; only those rows are skipped before the full
+        per-row parse and the deduplication shuffle.
+        """
+        parts = [F.col(c).try_cast("int") for c in ("ingestion_year", "ingestion_month", "ingestion_day")]
+        quick = valid_date(*parts)
+        candidates = self.raw.where(quick.isNull() | (quick == date))
+        narrowed = Curation(candidates, self._catalogs, on_error=self.on_error, rules=self.rules)
+        narrowed.__dict__["catalogs"] = self.catalogs
+        return narrowed.holdings.where(F.col("snapshot_date") == date)
+
+
 def curate(raw: DataFrame, catalogs: Catalogs, on_error: str = "fail", rules: CurationRules | None = None) -> DataFrame:
     """The curated holdings table of a raw history (see :class:`Curation`)."""
     return Curation(raw, catalogs, on_error=on_error, rules=rules).holdings

@@ -34,6 +34,12 @@ def _holdings_and_latest(spark: SparkSession, folder: str):
     return c.holdings, c.latest_date
 
 
+def _latest_rows(spark: SparkSession, folder: str):
+    """Holdings of the latest date only (for reports that read nothing else) and that date."""
+    c = curation(spark, folder)
+    return c.holdings_for(c.latest_date), c.latest_date
+
+
 # -- curation --------------------------------------------------------------
 
 def store_curation(c: Curation, holdings_path: str, quarantine_path: str, replace: str = "partitions") -> None:
@@ -181,12 +187,12 @@ def load_catalogs(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_snapshot(spark, folder):
     """Curated rows of the latest snapshot date."""
-    return reports.latest_snapshot(*_holdings_and_latest(spark, folder))
+    return reports.latest_snapshot(*_latest_rows(spark, folder))
 
 
 def latest_snapshot_date(spark, folder):
     """The latest snapshot date with its year, month and day."""
-    return reports.latest_snapshot_date(*_holdings_and_latest(spark, folder))
+    return reports.latest_snapshot_date(*_latest_rows(spark, folder))
 
 
 def snapshot_dates_newest_first(spark, folder):
@@ -221,49 +227,49 @@ def monthly_mean_total_aum(spark, folder, start=None, end=None):
 
 def client_class_mix(spark, folder, client_id=None):
     """Each client's rows by asset class at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.client_class_mix(h, latest, client_id)
 
 
 def client_asset_mix(spark, folder, client_id=None):
     """Each client's rows by asset name at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.client_asset_mix(h, latest, client_id)
 
 
 def segment_class_mix(spark, folder, segment=None):
     """Each segment's rows by asset class at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.segment_class_mix(h, latest, segment)
 
 
 def risk_class_mix(spark, folder, risk_profile=None):
     """Each risk profile's rows by asset class at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.risk_class_mix(h, latest, risk_profile)
 
 
 def client_class_value_mix(spark, folder, client_id=None):
     """Each client's value by asset class at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.client_class_value_mix(h, latest, client_id)
 
 
 def client_asset_value_mix(spark, folder, client_id=None):
     """Each client's value by asset name at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.client_asset_value_mix(h, latest, client_id)
 
 
 def segment_class_value_mix(spark, folder, segment=None):
     """Each segment's value by asset class at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.segment_class_value_mix(h, latest, segment)
 
 
 def risk_class_value_mix(spark, folder, risk_profile=None):
     """Each risk profile's value by asset class at the latest date."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.risk_class_value_mix(h, latest, risk_profile)
 
 
@@ -274,12 +280,12 @@ def segment_class_mix_history(spark, folder):
 
 def asset_holders_latest(spark, folder):
     """Holders, rows and value of every asset at the latest date."""
-    return reports.asset_holders_latest(*_holdings_and_latest(spark, folder))
+    return reports.asset_holders_latest(*_latest_rows(spark, folder))
 
 
 def segment_risk_class_cube(spark, folder):
     """Latest-date counts and values by segment, risk profile and class, with subtotals."""
-    return reports.segment_risk_class_cube(*_holdings_and_latest(spark, folder))
+    return reports.segment_risk_class_cube(*_latest_rows(spark, folder))
 
 
 def approx_distinct_clients_by_month(spark, folder):
@@ -294,7 +300,7 @@ def approx_distinct_clients_by_segment(spark, folder):
 
 def approx_aum_quantiles_by_segment(spark, folder):
     """Approximate value percentiles per segment at the latest date."""
-    return reports.approx_aum_quantiles_by_segment(*_holdings_and_latest(spark, folder))
+    return reports.approx_aum_quantiles_by_segment(*_latest_rows(spark, folder))
 
 
 def aum_month_over_month(spark, folder):
@@ -349,23 +355,23 @@ def segment_client_counts(spark, folder):
 
 def client_latest_portfolio(spark, folder):
     """Every client's portfolio summary at the latest date."""
-    return reports.client_latest_portfolio(*_holdings_and_latest(spark, folder))
+    return reports.client_latest_portfolio(*_latest_rows(spark, folder))
 
 
 def top_clients_by_aum(spark, folder, k=10):
     """Clients with the most value at the latest date, ties at the boundary included."""
-    h, latest = _holdings_and_latest(spark, folder)
+    h, latest = _latest_rows(spark, folder)
     return reports.top_clients_by_aum(h, latest, k)
 
 
 def client_rank_in_segment(spark, folder):
     """Rank and share of each client within its segment at the latest date."""
-    return reports.client_rank_in_segment(*_holdings_and_latest(spark, folder))
+    return reports.client_rank_in_segment(*_latest_rows(spark, folder))
 
 
 def client_concentration(spark, folder):
     """Concentration of each client's value in few assets at the latest date."""
-    return reports.client_concentration(*_holdings_and_latest(spark, folder))
+    return reports.client_concentration(*_latest_rows(spark, folder))
 
 
 def portfolio_drift(spark, folder):
@@ -468,12 +474,12 @@ def refresh_dashboard(spark, folder):
 
 def client_clusters(spark, folder, k=5):
     """K-means clusters of clients by their latest asset-class mix."""
-    return reports.client_clusters(*_holdings_and_latest(spark, folder), k=k)
+    return reports.client_clusters(*_latest_rows(spark, folder), k=k)
 
 
 def risk_profile_classifier(spark, folder):
     """Predicted risk profile per client from its latest mix, with mismatches flagged."""
-    return reports.risk_profile_classifier(*_holdings_and_latest(spark, folder))
+    return reports.risk_profile_classifier(*_latest_rows(spark, folder))
 
 
 def aum_forecast(spark, folder, horizon=6):
