@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.session import ensure_checkpoint_dir
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Add ``name``: the 1-based position of each row in the given order.
@@ -20,6 +22,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     counting pass and the numbering pass see identical partitions, also when
     executors are lost and tasks rerun.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     ordered = df.orderBy(*order)
     tagged = ordered.select(
         "*",

@@ -48,9 +48,15 @@ def shared_dir(spark: SparkSession) -> str:
     return base
 
 
-def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A folder no earlier run has used, under the shared folder."""
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under the shared folder; returns that folder."""
     base = shared_dir(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{base}/checkpoints")
+    return base
+
+
+def new_run_dir(spark: SparkSession, label: str) -> str:
+    """A folder no earlier run has used, under the shared folder."""
+    base = ensure_checkpoint_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
