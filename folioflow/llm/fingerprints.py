@@ -91,9 +91,10 @@ def _next_ids(docs: DataFrame) -> DataFrame:
     """Each doc_id with the next one in ascending order; the last is followed by the first."""
     rows = in_order(docs.select("doc_id").where("doc_id is not null").distinct(), [F.col("doc_id")])
     counts = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"))  # one row a partition
-    before = offsets(counts, ["rows"]).crossJoin(counts.agg(F.sum("rows").alias("_all")))
-    placed = rows.join(F.broadcast(before), "_part").select("doc_id", (F.col("rows_before") + F.col("_row")).alias("_at"), "_all")
-    after = placed.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("_at") - 1, F.col("_all")).alias("_at"))
+    placed = rows.join(F.broadcast(offsets(counts, ["rows"])), "_part").select(
+        "doc_id", (F.col("rows_before") + F.col("_row")).alias("_at"), "rows_total"
+    )
+    after = placed.select(F.col("doc_id").alias("next_id"), F.pmod(F.col("_at") - 1, F.col("rows_total")).alias("_at"))
     return placed.join(after, "_at").select("doc_id", "next_id")
 
 

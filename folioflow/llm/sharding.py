@@ -32,11 +32,11 @@ def shard_by_size(df: DataFrame, n_shards: int, size: str = "size", order_by: st
     rows = in_order(df.withColumn("_size", F.greatest(F.coalesce(F.col(size), F.lit(0)), F.lit(0)).cast("long")), [F.col(order_by)])
     # One row a partition: small enough to send everywhere at any corpus size.
     totals = rows.groupBy("_part").agg(F.sum("_size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    before = offsets(totals, ["bytes", "rows"]).crossJoin(totals.agg(F.sum("bytes").alias("_total")))
+    before = offsets(totals, ["bytes", "rows"])
     running = Window.partitionBy("_part").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     placed = rows.withColumn("_end", F.sum("_size").over(running)).join(F.broadcast(before), "_part")
     middle = F.col("bytes_before") + F.col("_end") - F.col("_size") / 2
-    cut = F.when(F.col("_total") > 0, F.floor(middle / F.col("_total") * n_shards)).otherwise(0)
+    cut = F.when(F.col("bytes_total") > 0, F.floor(middle / F.col("bytes_total") * n_shards)).otherwise(0)
     placed = placed.select(
         *df.columns,
         F.least(cut, F.lit(n_shards - 1)).cast("int").alias("shard"),

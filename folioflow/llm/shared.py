@@ -52,6 +52,13 @@ def in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
 
 
 def offsets(parts: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Sums of each of ``counts`` over all earlier partitions; ``parts`` has one row a partition."""
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return parts.select("_part", *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in counts))
+    """For each of ``counts``, its sum over all earlier partitions (``_before``) and over all
+    (``_total``); ``parts`` has one row a partition."""
+    ordered = Window.orderBy("_part")
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return parts.select(
+        "_part",
+        *(F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"{c}_before") for c in counts),
+        *(F.sum(c).over(whole).alias(f"{c}_total") for c in counts),
+    )
