@@ -6,7 +6,7 @@ by the hash of its path.  Three steps keep the trees small:
 
 * Most suffixes repeat nothing.  The least 8-gram of each window stands for it; equal windows
   have equal ones, so a window whose 8-gram occurs once in the corpus is left out.
-* The others are dealt to subtrees by a prefix of their path's hash.  Its length follows from
+* The others are dealt to subtrees by a prefix of that 8-gram's hash.  Its length follows from
   the number of suffixes, so that a subtree fits into memory.
 * A passage found many times in one task goes to its subtree once, from its first place.
 
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.llm.frequency import Frequency, key_frequency
-from folioflow.llm.words import hash_words, ngrams, text_slices
+from folioflow.llm.words import hash_words, mixed, ngrams, text_slices
 
 WINDOW_WORDS = 20
 ANCHOR_WORDS = 8
@@ -32,7 +32,8 @@ ANCHOR_WORDS = 8
 SUBTREE_SUFFIXES = 500_000
 FLUSH_SUFFIXES = 2_000_000
 
-_SENT = "subtree int, paths binary, ids binary, starts binary"
+_SENT = "subtree int, paths binary, ids binary, starts binary, ends binary"
+_FOUND = "part int, ids binary, starts binary, ends binary"
 _SPANS = "doc_id long, spans binary"
 
 
@@ -82,21 +83,32 @@ def _later(paths: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.n
     return order[~again], order[later]
 
 
-def _spans(ids: np.ndarray, starts: np.ndarray, width: int) -> pa.RecordBatch:
-    """Repeated windows as word ranges, a row for each document: pairs of start and end."""
+def _runs(ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word ranges, sorted, with those of one document that touch or overlap joined."""
+    if not len(ids):
+        return ids, starts, ends
     order = np.lexsort((starts, ids))
-    ids, starts = ids[order], starts[order].astype(np.int64)
-    new_doc = np.append(True, ids[1:] != ids[:-1])[: len(ids)]
-    new_run = new_doc | np.append(True, starts[1:] > starts[:-1] + width)[: len(ids)]
-    first = np.flatnonzero(new_run)
-    last = np.append(first[1:], len(ids)) - 1
-    pairs = np.stack([starts[first], starts[last] + width], 1).astype("<i4") if len(ids) else np.zeros((0, 2), "<i4")
-    docs = np.flatnonzero(new_doc[first]) if len(ids) else []
-    cuts = [*docs, len(first)]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(ids[first[docs]] if len(ids) else [], pa.int64()), pa.array([pairs[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
-        names=["doc_id", "spans"],
-    )
+    ids, starts, ends = ids[order], starts[order].astype(np.int64), ends[order].astype(np.int64)
+    new_doc = np.append(True, ids[1:] != ids[:-1])
+    # The furthest end within the document: lift every document above the one before.
+    lift = (np.cumsum(new_doc) - 1) * (int(ends.max()) + 1)
+    furthest = np.maximum.accumulate(ends + lift) - lift
+    new = new_doc | np.append(True, starts[1:] > furthest[:-1])
+    first = np.flatnonzero(new)
+    return ids[first], starts[first], furthest[np.append(first[1:], len(ids)) - 1]
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """All ranges of each document of one part of the corpus, joined: pairs of start and end."""
+    ids, starts, ends = _runs(*(_column(table, c, k) for c, k in (("ids", np.int64), ("starts", "<i4"), ("ends", "<i4"))))
+    docs, first = np.unique(ids, return_index=True)
+    pairs = np.stack([starts, ends], 1).astype("<i4")
+    spans = [pairs[a:b].tobytes() for a, b in zip(first, [*first[1:], len(ids)], strict=True)]
+    return pa.table({"doc_id": pa.array(docs, pa.int64()), "spans": pa.array(spans, pa.binary())})
+
+
+def _column(table: pa.Table, name: str, kind: np.dtype | str) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
 
 def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -112,20 +124,22 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     bits = max(4, int(frequency.occurrences * (width - ANCHOR_WORDS) / 2 / SUBTREE_SUFFIXES).bit_length())
 
     def deal(held: list[tuple], n: int) -> Iterator[pa.RecordBatch]:
-        paths, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
+        paths, anchors, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
         first, later = _later(paths, ids, starts)
-        subtree = (paths[first] >> np.uint64(64 - bits)).astype(np.int64)  # sorted by path, so in order
-        cuts = np.searchsorted(subtree, np.arange((1 << bits) + 1))
-        rows = [(s, first[a:b]) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
-        rows += [(-1 - (n + k) % (1 << bits), later[a : a + SUBTREE_SUFFIXES]) for k, a in enumerate(range(0, len(later), SUBTREE_SUFFIXES))]
+        subtree = (anchors[first] >> np.uint64(64 - bits)).astype(np.int64)
+        first = first[np.argsort(subtree, kind="stable")]
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(subtree, minlength=1 << bits))])
+        rows = [(s, paths[r].tobytes(), ids[r], starts[r], None) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a for r in [first[a:b]]]
+        # What is known to repeat needs no subtree and only passes through.
+        rows.append((-1 - n % (1 << bits), None, *_runs(ids[later], starts[later], starts[later] + width)))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array([s for s, _ in rows], pa.int32()),
-                pa.array([paths[r].tobytes() if s >= 0 else None for s, r in rows], pa.binary()),
-                pa.array([ids[r].tobytes() for _, r in rows], pa.binary()),
-                pa.array([starts[r].astype("<i4").tobytes() for _, r in rows], pa.binary()),
+                pa.array([r[0] for r in rows], pa.int32()),
+                pa.array([r[1] for r in rows], pa.binary()),
+                pa.array([r[2].tobytes() for r in rows], pa.binary()),
+                *(pa.array([None if r[c] is None else r[c].astype("<i4").tobytes() for r in rows], pa.binary()) for c in (3, 4)),
             ],
-            names=["subtree", "paths", "ids", "starts"],
+            names=["subtree", "paths", "ids", "starts", "ends"],
         )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +148,7 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         for batch in text_slices(batches):
             paths, anchors, text, start, _ = windows(batch.column(1), width)
             again = known.level(anchors) > 0
-            held.append((paths[again], np.asarray(batch.column(0))[text[again]], start[again]))
+            held.append((paths[again], anchors[again], np.asarray(batch.column(0))[text[again]], start[again]))
             n += len(held[-1][0])
             if n >= FLUSH_SUFFIXES:
                 yield from deal(held, n)
@@ -143,14 +157,26 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             yield from deal(held, n)
 
     def leaves(table: pa.Table) -> pa.Table:
-        column = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-        ids, starts = column("ids", np.int64), column("starts", "<i4")
+        ids, starts = _column(table, "ids", np.int64), _column(table, "starts", "<i4")
         if table.column("subtree")[0].as_py() >= 0:
-            _, later = _later(column("paths", np.uint64), ids, starts)
-            ids, starts = ids[later], starts[later]
-        return pa.Table.from_batches([_spans(ids, starts, width)])
-
-    return texts.mapInArrow(send, _SENT).groupBy("subtree").applyInArrow(leaves, _SPANS)
+            _, later = _later(_column(table, "paths", np.uint64), ids, starts)
+            ids, starts, ends = _runs(ids[later], starts[later], starts[later] + width)
+        else:
+            ends = _column(table, "ends", "<i4")
+        # As many parts as subtrees: a part fits into memory, too.
+        part = (mixed(ids.view(np.uint64)) >> np.uint64(64 - bits)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=1 << bits))])
+        rows = [(p, order[a:b]) for p, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a]
+        return pa.table({
+            "part": pa.array([p for p, _ in rows], pa.int32()),
+            "ids": pa.array([ids[r].tobytes() for _, r in rows], pa.binary()),
+            "starts": pa.array([starts[r].astype("<i4").tobytes() for _, r in rows], pa.binary()),
+            "ends": pa.array([ends[r].astype("<i4").tobytes() for _, r in rows], pa.binary()),
+        })
+
+    found = texts.mapInArrow(send, _SENT).groupBy("subtree").applyInArrow(leaves, _FOUND)
+    return found.groupBy("part").applyInArrow(_by_document, _SPANS)
 
 
 def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -159,8 +185,7 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     A null or empty text has no words; a text shorter than the window keeps them all, and so
     does a row without a doc_id.
     """
-    spans = repeated_spans(docs, width).groupBy("doc_id").agg(F.collect_list("spans").alias("spans"))
-    joined = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(spans, "doc_id", "left")
+    joined = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(repeated_spans(docs, width), "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -169,11 +194,10 @@ def remove_repeats(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
                 words = (text.as_py() or "").encode().split()  # splits at the six white-space bytes only
                 n = len(words)
                 if found:
-                    gone = np.zeros(n + 1, np.int64)
-                    for a, b in np.frombuffer(b"".join(found), "<i4").reshape(-1, 2):
-                        gone[a] += 1
-                        gone[b] -= 1
-                    words = [words[i] for i in np.flatnonzero(np.cumsum(gone[:n]) == 0)]
+                    gone = np.zeros(n, np.int8)
+                    for a, b in np.frombuffer(found, "<i4").reshape(-1, 2):
+                        gone[a:b] = 1
+                    words = [words[i] for i in np.flatnonzero(gone == 0)]
                 rows.append((n, n - len(words), b" ".join(words).decode()))
             columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.string()), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=["doc_id", "n_words", "n_removed", "kept"])
