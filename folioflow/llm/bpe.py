@@ -10,11 +10,13 @@ carry about two bytes for each word of text.  Decoding looks ids up in the table
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,7 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 BLOCK_WORDS = 1_000_000
 OWNERS = 64
 # Encoded words that a task remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 250_000
 
 _SENT = "block string, owner int, words binary, word_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
 _ENCODED = "block string, ids binary, id_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
@@ -42,24 +44,34 @@ def _record(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     )
 
 
+def _squeezed(raw: bytes) -> bytes:
+    return zstandard.compress(raw, 3)
+
+
 def _planes(values: np.ndarray) -> bytes:
-    """Unsigned 32-bit integers with their lowest bytes first, then the next ones: small
-    numbers leave runs of zeros, which Spark's shuffle compression removes."""
-    return np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+    """Unsigned 32-bit integers, compressed with all lowest bytes first, then all next ones:
+    most numbers are small, and their upper bytes are runs of zeros."""
+    return _squeezed(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
 
 
 def _from_planes(raw: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(4, -1).T).view("<u4").reshape(-1).astype(np.int64)
+    planes = np.frombuffer(zstandard.decompress(raw), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").reshape(-1).astype(np.int64)
 
 
-def _split_block(block: str, doc_ids: list, words: list[str], ends: list[int]) -> list[tuple]:
-    """One row for each owner: its distinct words and where they stand in the block."""
-    number: dict[str, int] = {}
-    index = np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words))
-    distinct = list(number)
+def _split_block(block: str, doc_ids: list, number: dict[str, int], found: array, ends: list[int]) -> list[tuple]:
+    """One row for each owner: its distinct words and where they stand in the block.
+
+    ``number`` numbers the distinct words, ``found`` has the number of every word of the text.
+    """
+    # Neighbours in the alphabet compress well.
+    distinct = sorted(number)
+    rank = np.empty(len(distinct), np.int64)
+    rank[np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))] = np.arange(len(distinct))
+    index = rank[np.frombuffer(found, np.int32)] if len(found) else np.zeros(0, np.int64)
     owners = np.fromiter((zlib.crc32(w.encode()) % OWNERS for w in distinct), np.int64, len(distinct))
     # Positions by owner, then by word, then ascending.
-    order = np.lexsort((index, owners[index])) if len(words) else index
+    order = np.lexsort((index, owners[index]))
     counts = np.bincount(index, minlength=len(distinct))
     rows, at = [], 0
     ids = pa.array(doc_ids, pa.int64())
@@ -72,26 +84,26 @@ def _split_block(block: str, doc_ids: list, words: list[str], ends: list[int]) -
             places = order[at : at + n]
             gaps = np.diff(places, prepend=0)
             gaps[np.cumsum(counts[mine])[:-1]] = places[np.cumsum(counts[mine])[:-1]]  # a word's first place is absolute
-            rows.append((block, owner, b"".join(raw), _planes(np.fromiter(map(len, raw), np.int64, len(raw))), _planes(gaps), _planes(counts[mine]), *(about if owner == 0 else (None, None))))
+            rows.append((block, owner, _squeezed(b"".join(raw)), _planes(np.fromiter(map(len, raw), np.int64, len(raw))), _planes(gaps), _planes(counts[mine]), *(about if owner == 0 else (None, None))))
         at += n
     return rows
 
 
 def _send_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     split = regex.compile(SPLIT_PATTERN).findall
-    doc_ids, words, ends = [], [], []
+    doc_ids, number, found, ends = [], {}, array("i"), []
     # Named by its place, so that a repeated task makes the same blocks.
     part, n = TaskContext.get().partitionId(), 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-            words.extend(split(text.as_py() or ""))
+            found.extend(number.setdefault(word, len(number)) for word in split(text.as_py() or ""))
             doc_ids.append(doc_id)
-            ends.append(len(words))
-            if len(words) >= BLOCK_WORDS:
-                yield _record(_SENT, _split_block(f"{part}-{n}", doc_ids, words, ends))
-                doc_ids, words, ends, n = [], [], [], n + 1
+            ends.append(len(found))
+            if len(found) >= BLOCK_WORDS:
+                yield _record(_SENT, _split_block(f"{part}-{n}", doc_ids, number, found, ends))
+                doc_ids, number, found, ends, n = [], {}, array("i"), [], n + 1
     if doc_ids:
-        yield _record(_SENT, _split_block(f"{part}-{n}", doc_ids, words, ends))
+        yield _record(_SENT, _split_block(f"{part}-{n}", doc_ids, number, found, ends))
 
 
 class _Encoder(dict):
@@ -119,7 +131,8 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
             rows = []
             for r in batch.to_pylist():
                 ends = np.cumsum(_from_planes(r["word_ends"])).tolist()
-                ids = [known[r["words"][a:b]] for a, b in zip([0, *ends], ends, strict=False)]
+                words = zstandard.decompress(r["words"])
+                ids = [known[words[a:b]] for a, b in zip([0, *ends], ends, strict=False)]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
                 rows.append((r["block"], _planes(np.frombuffer(b"".join(ids), "<u4")), _planes(sizes), r["gaps"], r["counts"], r["doc_ids"], r["doc_ends"]))
                 if len(known) > REMEMBERED_WORDS:
