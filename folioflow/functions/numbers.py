@@ -49,13 +49,23 @@ def read_decimal(c: Column | str) -> Column:
     return F.when(_number_chars_only(c), c.try_cast(_DECIMAL))
 
 
+def _is_integral(c: Column) -> Column:
+    """Whether decimal text has a zero fraction, judged on its digits, however many they are."""
+    text = F.trim(c)
+    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
+    digits = F.regexp_replace(text, "[eE].*$", "")
+    fraction = F.length(F.regexp_extract(digits, r"\.([0-9]*?)0*$", 1))
+    zeros = F.length(F.regexp_extract(F.regexp_replace(digits, r"\.0*$", ""), "(0*)$", 1))
+    return ~digits.rlike("[1-9]") | F.when(fraction > 0, exponent >= fraction).otherwise(exponent >= -zeros)
+
+
 def _read_integral(c: Column | str, type_name: str) -> Column:
     # Plain integer text takes the cheap direct cast; only texts with a point
     # or an exponent go through the exact decimal value.  try_cast gives null
     # when the value does not fit the type.
     c = _col(c)
     d = read_decimal(c)
-    exact = F.when(d % 1 == 0, d.try_cast(type_name))
+    exact = F.when((d % 1 == 0) & _is_integral(c), d.try_cast(type_name))
     return F.coalesce(c.try_cast(type_name), exact)
 
 
@@ -91,3 +101,11 @@ def read_double(c: Column | str) -> Column:
     c = _col(c)
     x = F.when(_number_chars_only(c), c.try_cast("double"))
     return F.when(F.abs(x) != F.lit(float("inf")), x)
+
+
+def settled(total: Column, magnitude: Column) -> Column:
+    """A sum of amounts, or 0 where it is only what rounding left of amounts that cancel out.
+
+    ``magnitude`` is the sum of the amounts' absolute values.
+    """
+    return F.when(F.abs(total) <= magnitude * 1e-12, F.lit(0.0)).otherwise(total)

@@ -31,11 +31,6 @@ def all_present(columns) -> Column:
     return reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in columns])
 
 
-def complete_rows(df: DataFrame, columns) -> DataFrame:
-    """Rows with no null in the named columns."""
-    return df.where(all_present(columns))
-
-
 def long_enough(column: str, n: int) -> Column:
     """True when the stored text has at least n characters, blanks included."""
     return F.length(F.col(column)) >= n

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.functions.numbers import settled
+
 from folioflow.operators.ordering import rank_desc
 
 
@@ -44,9 +46,11 @@ def top_by_value(totals: DataFrame, k: int, value: str = "total_aum", key: str =
 
 def rank_in_group(snapshot: DataFrame, group: str) -> DataFrame:
     """Per (group, client): total aum, rank by value within the group, share of the group's total."""
-    totals = snapshot.where(F.col(group).isNotNull()).groupBy(group, "client_id").agg(F.sum("aum").alias("total_aum"))
+    totals = snapshot.where(F.col(group).isNotNull()).groupBy(group, "client_id").agg(
+        F.sum("aum").alias("total_aum"), F.sum(F.abs("aum")).alias("_size")
+    )
     ranked = rank_desc(totals, [group], "total_aum")
-    group_total = totals.groupBy(group).agg(F.sum("total_aum").alias("_gt"))
+    group_total = totals.groupBy(group).agg(settled(F.sum("total_aum"), F.sum("_size")).alias("_gt"))
     return ranked.join(group_total, group).select(
         group, "client_id", "total_aum", "rank", _percent(F.col("total_aum"), F.col("_gt")).alias("share_pct")
     )
@@ -54,8 +58,11 @@ def rank_in_group(snapshot: DataFrame, group: str) -> DataFrame:
 
 def concentration(snapshot: DataFrame) -> DataFrame:
     """Per client: distinct assets, Herfindahl index of asset shares and the largest share."""
-    per_asset = snapshot.where(F.col("asset").isNotNull()).groupBy("client_id", "asset").agg(F.sum("aum").alias("v"))
-    total = F.sum("v").over(Window.partitionBy("client_id"))
+    per_asset = snapshot.where(F.col("asset").isNotNull()).groupBy("client_id", "asset").agg(
+        F.sum("aum").alias("v"), F.sum(F.abs("aum")).alias("_size")
+    )
+    client = Window.partitionBy("client_id")
+    total = settled(F.sum("v").over(client), F.sum("_size").over(client))
     shares = per_asset.select("client_id", "v", F.when(total > 0, F.col("v") / total).alias("s"))
     return shares.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_assets"),
@@ -109,6 +116,7 @@ def snapshot_diff(holdings: DataFrame, latest: Column, previous: Column) -> Data
     pos = rows.groupBy("client_id", "asset_class", "asset").agg(
         F.sum(F.when(on_prev, F.col("aum"))).alias("_p"),
         F.sum(F.when(on_last, F.col("aum"))).alias("_l"),
+        F.sum(F.abs("aum")).alias("_size"),
         F.max(on_prev).alias("_in_p"),
         F.max(on_last).alias("_in_l"),
     )
@@ -117,7 +125,7 @@ def snapshot_diff(holdings: DataFrame, latest: Column, previous: Column) -> Data
     status = (
         F.when(F.col("_in_l") & ~F.col("_in_p"), F.lit("opened"))
         .when(F.col("_in_p") & ~F.col("_in_l"), F.lit("closed"))
-        .when(F.col("_p") != F.col("_l"), F.lit("changed"))
+        .when(settled(F.col("_l") - F.col("_p"), F.col("_size")) != 0, F.lit("changed"))
     )
     return pos.select(
         "client_id", "asset_class", "asset", prev_aum.alias("prev_aum"), latest_aum.alias("latest_aum"), status.alias("status")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.functions.numbers import settled
+
 
 def _percent(part: Column, whole: Column) -> Column:
     return F.when(whole != 0, F.lit(100.0) * part / whole)
@@ -30,8 +32,11 @@ def in_period(holdings: DataFrame, start=None, end=None) -> DataFrame:
 
 
 def monthly_mean(holdings: DataFrame, year: int | None = None) -> DataFrame:
-    """Mean aum over all rows of each (year, month), optionally for one year."""
-    rows = holdings if year is None else holdings.where(F.col("year") == F.lit(year))
+    """Mean aum over all rows of each (year, month), optionally for one year.
+
+    A year is asked for as a range of dates, by which the stored table is partitioned.
+    """
+    rows = holdings if year is None else in_period(holdings, f"{year:04d}-01-01", f"{year:04d}-12-31")
     return rows.groupBy("year", "month").agg(F.avg("aum").alias("avg_aum"))
 
 
@@ -89,10 +94,13 @@ def rolling_months(monthly: DataFrame, value: str = "avg_total_aum", width: int
 
 def label_value_by_date(holdings: DataFrame, label: str) -> DataFrame:
     """Per (snapshot_date, label): sum of aum and its share of that date's total."""
-    per = holdings.groupBy("snapshot_date", label).agg(F.sum("aum").alias("total_aum"))
+    per = holdings.groupBy("snapshot_date", label).agg(
+        F.sum("aum").alias("total_aum"), F.sum(F.abs("aum")).alias("_size")
+    )
     day = Window.partitionBy("snapshot_date")
+    whole = settled(F.sum("total_aum").over(day), F.sum("_size").over(day))
     return per.select(
-        "snapshot_date", label, "total_aum", _percent(F.col("total_aum"), F.sum("total_aum").over(day)).alias("share_pct")
+        "snapshot_date", label, "total_aum", _percent(F.col("total_aum"), whole).alias("share_pct")
     )
 
 

@@ -130,11 +130,13 @@ def late_period_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     """The raw history numbered in (year, month, day, client) order, numbers read as numbers."""
-    from folioflow.functions import read_decimal
+    from folioflow.functions import read_decimal, read_double
     from folioflow.operators.ordering import with_position
 
     raw = read_raw_holdings(spark, folder)
-    keys = [read_decimal(c).asc_nulls_last() for c in ("ingestion_year", "ingestion_month", "ingestion_day", "client_id")]
+    # The double orders numbers of any size, the decimal those that are equal as doubles.
+    columns = ("ingestion_year", "ingestion_month", "ingestion_day", "client_id")
+    keys = [read(c).asc_nulls_last() for c in columns for read in (read_double, read_decimal)]
     return with_position(raw, keys, "seq").select("seq", *schemas.RAW_HOLDINGS.fieldNames())
 
 
@@ -215,7 +217,7 @@ def monthly_mean_aum(spark, folder, year=None):
     return reports.monthly_mean_aum(curation(spark, folder).holdings, year)
 
 
-def monthly_mean_aum_between(spark, folder, start="1900-01-01", end="9999-12-31"):
+def monthly_mean_aum_between(spark, folder, start=None, end=None):
     """Mean position value per month within a period (whole history by default)."""
     return reports.monthly_mean_aum_between(curation(spark, folder).holdings, start, end)
 

@@ -95,12 +95,15 @@ def risk_class_value_mix(h: DataFrame, latest: Column | None = None, risk_profil
 def asset_holders_latest(h: DataFrame, latest: Column | None = None) -> DataFrame:
     """Per asset at the latest date: holders, rows, value and share of the day's value."""
     s = latest_snapshot(h, latest).where(F.col("asset").isNotNull())
-    per_client = s.groupBy("asset", "client_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("aum").alias("_v"))
+    per_client = s.groupBy("asset", "client_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("aum").alias("_v"), F.sum(F.abs("aum")).alias("_s")
+    )
     per_asset = per_client.groupBy("asset").agg(
-        F.count(F.lit(1)).alias("n_clients"), F.sum("_n").alias("n_rows"), F.sum("_v").alias("total_aum")
+        F.count(F.lit(1)).alias("n_clients"), F.sum("_n").alias("n_rows"), F.sum("_v").alias("total_aum"), F.sum("_s").alias("_size")
     )
     # One row per asset name (bounded by the catalog), so a global window is cheap.
-    day_total = F.sum("total_aum").over(composition.Window.partitionBy())
+    day = composition.Window.partitionBy()
+    day_total = composition.settled(F.sum("total_aum").over(day), F.sum("_size").over(day))
     return per_asset.select(
         "asset", "n_clients", "n_rows", "total_aum", composition._percent(F.col("total_aum"), day_total).alias("share_pct")
     )
@@ -116,15 +119,15 @@ def segment_risk_class_cube(h: DataFrame, latest: Column | None = None) -> DataF
 # -- trends ----------------------------------------------------------------
 
 def monthly_mean_aum(h: DataFrame, year: int | None = None) -> DataFrame:
-    return trends.monthly_mean(h, year)
+    return trends.monthly_mean(h, year).orderBy("year", "month")
 
 
 def monthly_mean_aum_between(h: DataFrame, start, end) -> DataFrame:
-    return trends.monthly_mean_between(h, start, end)
+    return trends.monthly_mean_between(h, start, end).orderBy("year", "month")
 
 
 def monthly_mean_total_aum(h: DataFrame, start=None, end=None) -> DataFrame:
-    return trends.monthly_total_mean(h, start, end)
+    return trends.monthly_total_mean(h, start, end).orderBy("year", "month")
 
 
 def aum_month_over_month(h: DataFrame) -> DataFrame:

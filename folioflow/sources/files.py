@@ -24,16 +24,13 @@ def null_tokens(df: DataFrame, columns=None) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV files as text, by position onto ``schema`` (default: raw holdings).
+# Holds what a CSV row has beyond the fields of its schema.
+_SURPLUS = "_surplus"
 
-    Short rows are padded with nulls (PERMISSIVE mode), doubled quotes inside
-    quoted fields read as one quote, and missing-value tokens become null
-    before any typing.
-    """
-    schema = schema or schemas.RAW_HOLDINGS
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-    df = (
+
+def _csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    fields = [T.StructField(name, T.StringType()) for name in (*schema.fieldNames(), _SURPLUS)]
+    return (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
@@ -42,13 +39,29 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .schema(text_schema)
+        .schema(T.StructType(fields))
         .csv(path)
     )
-    cleaned = null_tokens(df)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read headed CSV files as text, by position onto ``schema`` (default: raw holdings).
+
+    Short rows are padded with nulls, doubled quotes inside quoted fields read as one
+    quote, and missing-value tokens become null before any typing.  Rows with more fields
+    than the schema are left to :func:`read_overlong_csv`.
+    """
+    schema = schema or schemas.RAW_HOLDINGS
+    cleaned = null_tokens(_csv_text(spark, path, schema).where(F.col(_SURPLUS).isNull()))
     return cleaned.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_overlong_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """The rows that have more fields than ``schema``, as text, for quarantine."""
+    schema = schema or schemas.RAW_HOLDINGS
+    return _csv_text(spark, path, schema).where(F.col(_SURPLUS).isNotNull()).select(*schema.fieldNames())
+
+
 CATALOG_SCHEMAS = {
     "assets": schemas.ASSETS,
     "risk_profiles": schemas.RISK_PROFILES,

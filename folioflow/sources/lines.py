@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from folioflow.rules import MISSING_TOKENS, RAW_COLUMNS
 
-# A comma followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field.
-_FIELD_SPLIT = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, from the left: a quoted field if its quotes close, else
+# everything up to the next comma.  A stray quote so spoils no other field.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
 
 LINE_KEYS = ("file_name", "line_no", "arrived_at")
 
@@ -39,7 +39,7 @@ def _missing_to_null(field: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Array of the line's fields, unquoted, with missing-value tokens as null."""
-    return F.transform(F.split(text, _FIELD_SPLIT, -1), lambda f: _missing_to_null(_unquote(f)))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), 1), lambda f: _missing_to_null(_unquote(f)))
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

@@ -65,10 +65,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df if schema is None else df.select(*schema.fieldNames())
 
 
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table can be read at path."""
     try:
@@ -78,8 +74,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
-
-
-def as_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """df's columns cast to the schema, in schema order."""
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
