@@ -26,7 +26,7 @@ from folioflow.llm.tokenizing import SPLIT_PATTERN, encoding, read_ranks, tokeni
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # Words in a block of documents, and tasks that own a block's words.
-BLOCK_WORDS = 1_000_000
+BLOCK_WORDS = 2_000_000
 OWNERS = 64
 # Encoded words that a task remembers.
 REMEMBERED_WORDS = 250_000
@@ -45,7 +45,7 @@ def _record(schema: str, rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _squeezed(raw: bytes) -> bytes:
-    return zstandard.compress(raw, 3)
+    return zstandard.compress(raw, 9)
 
 
 def _planes(values: np.ndarray) -> bytes:
