@@ -49,14 +49,9 @@ def read_decimal(c: Column | str) -> Column:
     return F.when(_number_chars_only(c), c.try_cast(_DECIMAL))
 
 
-def _is_integral(c: Column) -> Column:
-    """Whether decimal text has a zero fraction, judged on its digits, however many they are."""
-    text = F.trim(c)
-    exponent = F.coalesce(F.regexp_extract(text, "[eE]([+-]?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    digits = F.regexp_replace(text, "[eE].*$", "")
-    fraction = F.length(F.regexp_extract(digits, r"\.([0-9]*?)0*$", 1))
-    zeros = F.length(F.regexp_extract(F.regexp_replace(digits, r"\.0*$", ""), "(0*)$", 1))
-    return ~digits.rlike("[1-9]") | F.when(fraction > 0, exponent >= fraction).otherwise(exponent >= -zeros)
+# A fraction that isn't zero, in a number without exponent; and a digit that isn't zero.
+_FRACTION = r"\.[0-9]*[1-9][0-9]*\s*$"
+_NOT_ZERO = "^[^eE]*[1-9]"
 
 
 def _read_integral(c: Column | str, type_name: str) -> Column:
@@ -65,7 +60,7 @@ def _read_integral(c: Column | str, type_name: str) -> Column:
     # when the value does not fit the type.
     c = _col(c)
     d = read_decimal(c)
-    exact = F.when((d % 1 == 0) & _is_integral(c), d.try_cast(type_name))
+    exact = F.when((d % 1 == 0) & ~c.rlike(_FRACTION) & ((d != 0) | ~c.rlike(_NOT_ZERO)), d.try_cast(type_name))
     return F.coalesce(c.try_cast(type_name), exact)
 
 
