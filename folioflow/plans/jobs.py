@@ -17,7 +17,7 @@ from folioflow import schemas
 from folioflow.plans import audits, reports
 from folioflow.plans.curation import Curation
 from folioflow.plans.tables import upsert_clients
-from folioflow.operators import quality
+from folioflow.operators import changes, quality
 from folioflow.session import new_run_dir
 from folioflow.sources import files, lines as line_parsing
 from folioflow.sources.sinks import read_holdings, read_partitioned, read_table, write_holdings, write_partitioned, write_table
@@ -416,8 +416,31 @@ def asset_class_conflicts(spark, folder):
     return reports.asset_class_conflicts(curation(spark, folder).holdings)
 
 
+def holdings_by_asset_class_and_month(spark, folder):
+    """Value and clients of every asset class in every month."""
+    return changes.class_by_month(curation(spark, folder).holdings)
+
+
+def client_retention_cohorts(spark, folder):
+    """Clients of each starting month who are still active in later months."""
+    return changes.retention_cohorts(curation(spark, folder).holdings)
+
+
+def aum_change_drivers(spark, folder):
+    """Each month's change of value by clients who joined or left and positions opened, closed or revalued."""
+    return changes.aum_change_drivers(curation(spark, folder).holdings)
+
+
 # -- jobs that store tables ------------------------------------------------
 
+def reconcile_history_with_files(spark, folder):
+    """Store every position of the history and of the delivered files by status; return counts per date."""
+    path = f"{new_run_dir(spark, 'reconcile')}/positions"
+    positions = changes.compared_positions(curation(spark, folder).holdings, files_to_holdings(spark, folder))
+    write_partitioned(positions, path, "status", replace="all")
+    return changes.reconciliation(spark.read.schema(positions.schema).parquet(path))
+
+
 def client_profile_history(spark, folder):
     """Write and return each client's risk-profile and segment validity periods."""
     run = new_run_dir(spark, "profiles")
