@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.operators.cleaning import with_typing
-from folioflow.operators.enrich import catalog_keys
+from folioflow.operators.enrich import broadcast_if_small, catalog_keys
 from folioflow.operators.quality import replicate, union_all
 from folioflow.plans.curation import Curation
 from folioflow.rules import RAW_COLUMNS
@@ -53,9 +53,9 @@ def row_funnel(c: Curation) -> DataFrame:
     typed = with_typing(flagged, c.rules)
     ma, mr, ms = _code_counts(c)
     joined = (
-        typed.join(F.broadcast(ma), "t_asset_code", "left")
-        .join(F.broadcast(mr), "t_risk_code", "left")
-        .join(F.broadcast(ms), "t_segment_code", "left")
+        typed.join(broadcast_if_small(ma, c.rules.broadcast_max_rows), "t_asset_code", "left")
+        .join(broadcast_if_small(mr, c.rules.broadcast_max_rows), "t_risk_code", "left")
+        .join(broadcast_if_small(ms, c.rules.broadcast_max_rows), "t_segment_code", "left")
     )
     ok = F.col("_kept") & F.col("reason").isNull()
     ma_n = F.coalesce(F.col("_ma"), F.lit(0))
@@ -98,9 +98,8 @@ def reject_report(c: Curation) -> DataFrame:
     keyed = catalog_keys(c._catalogs)
 
     def keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-        return F.broadcast(
-            df.select(F.col(key).alias(f"t_{key}")).where(F.col(f"t_{key}").isNotNull()).distinct().withColumn(flag, F.lit(True))
-        )
+        codes = df.select(F.col(key).alias(f"t_{key}")).where(F.col(f"t_{key}").isNotNull()).distinct()
+        return broadcast_if_small(codes.withColumn(flag, F.lit(True)), c.rules.broadcast_max_rows)
 
     good = typed.where(F.col("reason").isNull())
     flagged = (
