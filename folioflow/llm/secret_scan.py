@@ -4,14 +4,18 @@ Known forms are assignments to password-like names, access keys and long hexadec
 Beside them, every long run of code-like characters is scanned with a sliding window.  The
 window's Shannon entropy is kept up to date from character counts as it moves, and is held
 against the threshold of the run's character class.  Runs on the allow list are left alone.
+Known forms and placeholder words in a run are cut out of what is found there, and the rest
+is also scanned by itself, so that a secret joined to them is found as if it stood alone.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,12 +42,15 @@ CLASSES = (
     (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9),
 )
 
-# What looks random but is no secret: UUIDs, paths and joined words, and placeholders.
+# What looks random but is no secret: UUIDs, and paths and joined words.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),
-    re.compile(r"([A-Za-z]*[/_=-]+)*[A-Za-z]*"),
-    re.compile(r".*(example|sample|placeholder|changeme|your[_-]).*", re.IGNORECASE),
+    re.compile(r"[A-Za-z/_=-]*"),
 )
+# A placeholder word excuses only the part between separators that holds it.
+SEPARATORS = "+/_=-"
+_PART = re.compile(r"[A-Za-z0-9]+[+/_=-]?")
+_PLACEHOLDER = re.compile(r"example|sample|placeholder|changeme|your[_-]", re.IGNORECASE)
 
 
 def random_windows(text: str, threshold: float, width: int = WINDOW) -> Iterator[tuple[int, int]]:
@@ -69,20 +76,61 @@ def random_windows(text: str, threshold: float, width: int = WINDOW) -> Iterator
         yield start, end
 
 
+def _joined(ranges: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The ranges in order, with those that touch or overlap joined."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(ranges):
+        if out and a <= out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return out
+
+
+def _is_allowed(run: str) -> bool:
+    return any(p.fullmatch(run) for p in ALLOWED)
+
+
+def _random_stretches(run: str) -> Iterator[tuple[int, int]]:
+    return random_windows(run, next(t for p, t in CLASSES if p.fullmatch(run)))
+
+
+def random_parts(run: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Random stretches of a run without its placeholders and the known ranges.
+
+    What is left beside those counts if it is long enough for a value and not allowed itself.
+    """
+    if _is_allowed(run):
+        return
+    found = list(_random_stretches(run))
+    taken = _joined([*known, *(m.span() for m in _PART.finditer(run) if _PLACEHOLDER.search(m[0]))])
+    if not taken:
+        yield from found
+        return
+    edges = [0, *(x for span in taken for x in span), len(run)]
+    rests = []
+    for a, b in zip(edges[::2], edges[1::2], strict=True):
+        rest = run[a:b].strip(SEPARATORS)
+        if len(rest) >= MIN_VALUE and not _is_allowed(rest):
+            rests.append((a, b))
+            at = run.index(rest, a)
+            found += ((at + s, at + e) for s, e in _random_stretches(rest))
+    found = _joined(found)
+    for a, b in rests:
+        yield from ((max(a, s), min(b, e)) for s, e in found if s < b and a < e)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """All spans as (kind, start, end), by start and then kind."""
     spans = [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     spans += [("access", *m.span()) for m in _ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in _HEX.finditer(text)]
-    known = list(spans)
+    known = _joined((a, b) for _, a, b in spans)
     for m in _CANDIDATE.finditer(text):
-        if any(p.fullmatch(m[0]) for p in ALLOWED):
-            continue
-        threshold = next(t for p, t in CLASSES if p.fullmatch(m[0]))
-        for a, b in random_windows(m[0], threshold):
-            a, b = a + m.start(), b + m.start()
-            if not any(s < b and a < e for _, s, e in known):
-                spans.append(("entropy", a, b))
+        first, last = m.span()
+        inside = known[bisect_right(known, first, key=itemgetter(1)) : bisect_left(known, last, key=itemgetter(0))]
+        parts = random_parts(m[0], [(max(a, first) - first, min(b, last) - first) for a, b in inside])
+        spans += (("entropy", first + a, first + b) for a, b in parts)
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
