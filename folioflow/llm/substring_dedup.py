@@ -7,7 +7,8 @@ by the hash of its path.  Three steps keep the trees small:
 * Most suffixes repeat nothing.  The least 8-gram of each window stands for it; equal windows
   have equal ones, so a window whose 8-gram occurs once in the corpus is left out.
 * The others are dealt to subtrees by a prefix of that 8-gram's hash.  Its length follows from
-  the number of suffixes, so that a subtree fits into memory.
+  the number of suffixes, so that a subtree fits into memory.  A frequent 8-gram stands for many
+  different windows, so these are dealt by a prefix of the window's own hash instead.
 * A passage found many times in one task goes to its subtree once, from its first place.
 
 Each subtree keeps the first leaf of every node and reports the others; overlapping reports
@@ -31,6 +32,8 @@ ANCHOR_WORDS = 8
 # Suffixes in a subtree, and those that a task sorts at a time.
 SUBTREE_SUFFIXES = 500_000
 FLUSH_SUFFIXES = 2_000_000
+# Slots (as a power of two) of the table that tells frequent 8-grams.
+_FREQUENT_BITS = 24
 
 _SENT = "subtree int, paths binary, ids binary, starts binary, ends binary"
 _FOUND = "part int, ids binary, starts binary, ends binary"
@@ -111,22 +114,20 @@ def _column(table: pa.Table, name: str, kind: np.dtype | str) -> np.ndarray:
     return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
 
 
-def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans`` (word ranges that an earlier place of the corpus has, too).
-
-    Earlier means a smaller doc_id, or the same document and an earlier start.  Rows without
-    a doc_id have no place in this order and are left out.  A row given twice repeats nothing.
-    """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    frequency = key_frequency(texts.select("text"), lambda batch: windows(batch.column(0), width)[4], ((2, 28),))
+def dealt_suffixes(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """Suffixes that may repeat, by subtree, and the power of two of the number of subtrees."""
+    # An 8-gram counts as frequent well before its windows, up to ``span`` at a place, fill a subtree.
+    span = width - min(ANCHOR_WORDS, width) + 1
+    levels = ((2, 28), (max(3, SUBTREE_SUFFIXES // (64 * span)), _FREQUENT_BITS))
+    frequency = key_frequency(texts.select("text"), lambda batch: windows(batch.column(0), width)[4], levels)
     shared = texts.sparkSession.sparkContext.broadcast(frequency)
     # An anchor stands for several windows.
     bits = max(4, int(frequency.occurrences * (width - ANCHOR_WORDS) / 2 / SUBTREE_SUFFIXES).bit_length())
 
     def deal(held: list[tuple], n: int) -> Iterator[pa.RecordBatch]:
-        paths, anchors, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
+        paths, homes, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
         first, later = _later(paths, ids, starts)
-        subtree = (anchors[first] >> np.uint64(64 - bits)).astype(np.int64)
+        subtree = (homes[first] >> np.uint64(64 - bits)).astype(np.int64)
         first = first[np.argsort(subtree, kind="stable")]
         cuts = np.concatenate([[0], np.cumsum(np.bincount(subtree, minlength=1 << bits))])
         rows = [(s, paths[r].tobytes(), ids[r], starts[r], None) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a for r in [first[a:b]]]
@@ -147,8 +148,11 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         held, n = [], 0
         for batch in text_slices(batches):
             paths, anchors, text, start, _ = windows(batch.column(1), width)
-            again = known.level(anchors) > 0
-            held.append((paths[again], anchors[again], np.asarray(batch.column(0))[text[again]], start[again]))
+            level = known.level(anchors)
+            again = level > 0
+            # Anchors are least hashes, so their own leading bits are mostly zero.
+            homes = mixed(np.where(level > 1, paths, anchors))
+            held.append((paths[again], homes[again], np.asarray(batch.column(0))[text[again]], start[again]))
             n += len(held[-1][0])
             if n >= FLUSH_SUFFIXES:
                 yield from deal(held, n)
@@ -156,6 +160,18 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
         if n:
             yield from deal(held, n)
 
+    return texts.mapInArrow(send, _SENT), bits
+
+
+def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
+    """``doc_id`` and ``spans`` (word ranges that an earlier place of the corpus has, too).
+
+    Earlier means a smaller doc_id, or the same document and an earlier start.  Rows without
+    a doc_id have no place in this order and are left out.  A row given twice repeats nothing.
+    """
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    dealt, bits = dealt_suffixes(texts, width)
+
     def leaves(table: pa.Table) -> pa.Table:
         ids, starts = _column(table, "ids", np.int64), _column(table, "starts", "<i4")
         if table.column("subtree")[0].as_py() >= 0:
@@ -175,7 +191,7 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
             "ends": pa.array([ends[r].astype("<i4").tobytes() for _, r in rows], pa.binary()),
         })
 
-    found = texts.mapInArrow(send, _SENT).groupBy("subtree").applyInArrow(leaves, _FOUND)
+    found = dealt.groupBy("subtree").applyInArrow(leaves, _FOUND)
     return found.groupBy("part").applyInArrow(_by_document, _SPANS)
 
 
