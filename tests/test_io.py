@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from fixture_rows import catalogs, raw_frame
 from folioflow import schemas
 from folioflow.plans import jobs

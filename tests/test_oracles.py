@@ -3,7 +3,7 @@
 import pytest
 
 from compare import duckdb_views, same_rows
-from conftest import data_dir
+from tables import data_dir
 from folioflow.plans import jobs
 from folioflow.plans.oracle import ORACLES
 
