@@ -11,9 +11,11 @@ from folioflow.llm import (
     jaccard_join,
     language,
     packing,
+    resampling,
     secret_scan,
     sharding,
     substring_dedup,
+    token_counts,
     toxicity,
 )
 
@@ -70,3 +72,13 @@ def group_similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without passages that occur earlier in the corpus."""
     return substring_dedup.report_repeats(_table(spark, folder, "documents"))
+
+
+def draw_towards_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much their words resemble those of the benchmark."""
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of each document in bytes and tokens."""
+    return token_counts.report_token_counts(_table(spark, folder, "documents"))

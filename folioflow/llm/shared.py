@@ -36,6 +36,12 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Column
     return salted.join(parts, [*on, "_salt"], how).drop("_salt")
 
 
+def ordered_parts(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """``df`` cut into ordered, stored partitions, with ``_part`` (its partition).  Rows have no order within it."""
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored(df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()), "ordered")
+
+
 def in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """``df`` cut into ordered, stored partitions, with ``_part`` (its partition) and ``_row``
     (its place there, from 0).
@@ -43,10 +49,7 @@ def in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     Equal rows are told apart by their place in the input, so a value that fills a third of
     the table still spreads over many partitions.
     """
-    tagged = df.withColumn("_tie", F.monotonically_increasing_id())
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = tagged.repartitionByRange(n, *order, F.col("_tie")).withColumn("_part", F.spark_partition_id())
-    kept = stored(dealt, "ordered")
+    kept = ordered_parts(df.withColumn("_tie", F.monotonically_increasing_id()), [*order, F.col("_tie")])
     within = Window.partitionBy("_part").orderBy(*order, "_tie")
     return kept.withColumn("_row", F.row_number().over(within).cast("long") - 1)
 
