@@ -5,36 +5,30 @@ word's number of tokens doesn't depend on what stands around it.  So each distin
 corpus is merged once, and a document's count is the sum over its words of how often it has the
 word times the word's tokens.  No token ids are kept.
 
-Documents are read in blocks.  A block's distinct words are joined to their token counts; the
-frequencies stay packed, as indexes into the block's words.
+Documents are read in blocks, which hold word frequencies; only distinct words are shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from array import array
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from folioflow.llm.shared import stored
 from folioflow.llm.tokenizing import tokenizer_file
+from folioflow.llm.word_blocks import per_distinct_word
 
 VOCABULARY = "word_bpe_49k.json"
 MAX_TOKENS = 2048
 # Pairs of document and distinct word in a block.
-BLOCK_PAIRS = 4_000_000
-
-_BLOCKS = "block string, words array<string>, doc_ids array<long>, n_bytes array<long>, special array<long>, ends binary, word_at binary, times binary"
-_COUNTED = "doc_id long, n_bytes long, n_tokens long"
+BLOCK_PAIRS = 2_000_000
 
 
 class WordSplitter:
@@ -86,49 +80,11 @@ def splitter(path: str) -> WordSplitter:
     return WordSplitter(path)
 
 
-class _Block:
-    """Word frequencies of documents, with words as indexes into a common list."""
-
-    def __init__(self) -> None:
-        self.number: dict[str, int] = {}
-        self.word_at, self.times = array("i"), array("i")
-        self.doc_ids, self.n_bytes, self.special, self.ends = [], [], [], []
-
-    def add(self, doc_id: int | None, text: str, split: Callable[[str], tuple[list[str], int]]) -> None:
-        words, special = split(text)
-        counts = Counter(words)
-        self.word_at.extend(self.number.setdefault(word, len(self.number)) for word in counts)
-        self.times.extend(counts.values())
-        self.doc_ids.append(doc_id)
-        self.n_bytes.append(len(text.encode()))
-        self.special.append(special)
-        self.ends.append(len(self.times))
-
-    def row(self, name: str) -> pa.RecordBatch:
-        ids = pa.list_(pa.int64())
-        columns = {
-            "block": pa.array([name]),
-            "words": pa.array([list(self.number)], pa.list_(pa.string())),
-            "doc_ids": pa.array([self.doc_ids], ids),
-            "n_bytes": pa.array([self.n_bytes], ids),
-            "special": pa.array([self.special], ids),
-            "ends": pa.array([np.array(self.ends, "<i8").tobytes()]),
-            "word_at": pa.array([self.word_at.tobytes()]),
-            "times": pa.array([self.times.tobytes()]),
-        }
-        return pa.RecordBatch.from_pydict(columns)
-
-
-def _sum_up(block: pa.Table, words: pa.Table) -> pa.Table:
+def _sum_up(docs: pa.RecordBatch, ends: np.ndarray, numbers: np.ndarray, times: np.ndarray, places: np.ndarray, tokens: np.ndarray) -> pa.Table:
     """Token counts of a block's documents from those of its words."""
-    row = {name: block.column(name)[0] for name in block.column_names}
-    tokens = np.zeros(words.num_rows, np.int64)
-    tokens[words.column("at").to_numpy()] = words.column("n_tokens").to_numpy()
-    word_at, times = (np.frombuffer(row[name].as_buffer(), np.int32) for name in ("word_at", "times"))
-    ends = np.frombuffer(row["ends"].as_buffer(), "<i8")
-    running = np.concatenate([[0], np.cumsum(tokens[word_at] * times)])
-    counts = np.diff(running[np.concatenate([[0], ends])]) + row["special"].values.to_numpy()
-    return pa.table({"doc_id": row["doc_ids"].values, "n_bytes": row["n_bytes"].values, "n_tokens": counts})
+    running = np.concatenate([[0], np.cumsum(tokens[places[0][numbers]] * times)])
+    counts = np.diff(running[np.concatenate([[0], ends])]) + docs.column("special").to_numpy()
+    return pa.table({"doc_id": docs.column("doc_id"), "n_bytes": docs.column("n_bytes"), "n_tokens": counts})
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -138,34 +94,25 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     special tokens inside a text count as one token each.  Null and empty texts have none.
     Repeated rows are each counted, and a null doc_id stays null.
     """
-    vocabulary = vocabulary or tokenizer_file(VOCABULARY)
-
-    def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = splitter(vocabulary).words
-        part, n, block = TaskContext.get().partitionId(), 0, _Block()
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                block.add(doc_id, text.as_py() or "", split)
-                if len(block.times) >= BLOCK_PAIRS:
-                    yield block.row(f"{part}-{n}")
-                    n, block = n + 1, _Block()
-        if block.doc_ids:
-            yield block.row(f"{part}-{n}")
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_tokens = splitter(vocabulary).n_tokens
-        for batch in batches:
-            counts = pa.array([n_tokens(word.as_py()) for word in batch.column(0)], pa.int32())
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts], names=["word", "n_tokens"])
+    path = vocabulary or tokenizer_file(VOCABULARY)
+
+    def frequencies() -> Callable[[str], tuple[tuple, Iterable[str], Iterable[int]]]:
+        split = splitter(path).words
+
+        def read(text: str) -> tuple[tuple, Iterable[str], Iterable[int]]:
+            words, special = split(text)
+            counts = Counter(words)
+            return (len(text.encode()), special), counts, counts.values()
+
+        return read
+
+    def merge() -> Callable[[str], list[int]]:
+        n_tokens = splitter(path).n_tokens
+        return lambda word: [n_tokens(word)]
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = stored(texts.mapInArrow(frequencies, _BLOCKS), "word-frequencies")
-    placed = blocks.select("block", F.posexplode("words").alias("at", "word"))
-    merged = placed.select("word").distinct().mapInArrow(merge, "word string, n_tokens int")
-    # A word comes once a block, so even the commonest has few rows here.
-    known = placed.join(merged, "word").select(F.col("block").alias("of"), "at", "n_tokens")
-    packed = blocks.drop("words")
-    return packed.groupBy("block").cogroup(known.groupBy("of")).applyInArrow(_sum_up, _COUNTED)
+    schema = "doc_id long, n_bytes long, n_tokens long"
+    return per_distinct_word(texts, frequencies, ["n_bytes", "special"], merge, _sum_up, schema, BLOCK_PAIRS)
 
 
 def report_token_counts(docs: DataFrame, max_tokens: int = MAX_TOKENS) -> DataFrame:
