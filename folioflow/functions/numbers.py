@@ -12,7 +12,7 @@ join keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 DECIMAL_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
@@ -98,9 +98,27 @@ def read_double(c: Column | str) -> Column:
     return F.when(F.abs(x) != F.lit(float("inf")), x)
 
 
-def settled(total: Column, magnitude: Column) -> Column:
-    """A sum of amounts, or 0 where it is only what rounding left of amounts that cancel out.
+def money(c: Column | str) -> Column:
+    """Aggregate of DOUBLE amounts: ``exact``, the sum of the decimal numbers they were written as, and ``plain``.
 
-    ``magnitude`` is the sum of the amounts' absolute values.
+    ``exact`` is null if an amount has more than 20 digits before or 18 after the point.
+    Read the sum with :func:`amount`; add up several with :func:`total_money`.
     """
-    return F.when(F.abs(total) <= magnitude * 1e-12, F.lit(0.0)).otherwise(total)
+    c = _col(c)
+    number = c.try_cast(_DECIMAL)
+    fits = F.bool_and(c.isNull() | F.coalesce(number.cast("double") == c, F.lit(False)))
+    return F.struct(F.when(fits, F.try_sum(number)).alias("exact"), F.sum(c).alias("plain"))
+
+
+def total_money(m: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of several sums made by :func:`money`, in a group or over a window."""
+    m = _col(m)
+    parts = [F.count(m["exact"]), F.count(m["plain"]), F.try_sum(m["exact"]), F.sum(m["plain"])]
+    n_exact, n, exact, plain = parts if over is None else [p.over(over) for p in parts]
+    return F.struct(F.when(n_exact == n, exact).alias("exact"), plain.alias("plain"))
+
+
+def amount(m: Column | str) -> Column:
+    """The DOUBLE value of a sum made by :func:`money`; 0 exactly if the amounts cancel out."""
+    m = _col(m)
+    return F.coalesce(m["exact"].cast("double"), m["plain"])

@@ -112,10 +112,10 @@ def with_typing(df: DataFrame, rules: CurationRules) -> DataFrame:
     return typed.withColumn("reason", _reason_from_typed("t_"))
 
 
-def type_rows(df: DataFrame, rules: CurationRules) -> DataFrame:
-    """Project raw text rows to the typed, recoded columns (period columns dropped)."""
+def type_rows(df: DataFrame, rules: CurationRules, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project raw text rows to the typed, recoded columns (period columns dropped) and those of ``keep``."""
     parsed = with_parsed_numbers(df)
-    return parsed.select(*[v.alias(k) for k, v in typed_values(rules).items()])
+    return parsed.select(*[v.alias(k) for k, v in typed_values(rules).items()], *keep)
 
 
 def typing_reason_rows(df: DataFrame, rules: CurationRules) -> DataFrame:

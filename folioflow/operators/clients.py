@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.numbers import settled
+from folioflow.functions.numbers import amount, money, total_money
 
 from folioflow.operators.ordering import rank_desc
 
@@ -47,10 +47,10 @@ def top_by_value(totals: DataFrame, k: int, value: str = "total_aum", key: str =
 def rank_in_group(snapshot: DataFrame, group: str) -> DataFrame:
     """Per (group, client): total aum, rank by value within the group, share of the group's total."""
     totals = snapshot.where(F.col(group).isNotNull()).groupBy(group, "client_id").agg(
-        F.sum("aum").alias("total_aum"), F.sum(F.abs("aum")).alias("_size")
-    )
+        money("aum").alias("_m")
+    ).withColumn("total_aum", amount("_m"))
     ranked = rank_desc(totals, [group], "total_aum")
-    group_total = totals.groupBy(group).agg(settled(F.sum("total_aum"), F.sum("_size")).alias("_gt"))
+    group_total = totals.groupBy(group).agg(amount(total_money("_m")).alias("_gt"))
     return ranked.join(group_total, group).select(
         group, "client_id", "total_aum", "rank", _percent(F.col("total_aum"), F.col("_gt")).alias("share_pct")
     )
@@ -59,11 +59,10 @@ def rank_in_group(snapshot: DataFrame, group: str) -> DataFrame:
 def concentration(snapshot: DataFrame) -> DataFrame:
     """Per client: distinct assets, Herfindahl index of asset shares and the largest share."""
     per_asset = snapshot.where(F.col("asset").isNotNull()).groupBy("client_id", "asset").agg(
-        F.sum("aum").alias("v"), F.sum(F.abs("aum")).alias("_size")
+        money("aum").alias("_m")
     )
-    client = Window.partitionBy("client_id")
-    total = settled(F.sum("v").over(client), F.sum("_size").over(client))
-    shares = per_asset.select("client_id", "v", F.when(total > 0, F.col("v") / total).alias("s"))
+    total = amount(total_money("_m", Window.partitionBy("client_id")))
+    shares = per_asset.select("client_id", F.when(total > 0, amount("_m") / total).alias("s"))
     return shares.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n_assets"),
         F.sum(F.col("s") * F.col("s")).alias("hhi"),
@@ -72,40 +71,32 @@ def concentration(snapshot: DataFrame) -> DataFrame:
 
 
 def portfolio_drift(holdings: DataFrame, latest: Column) -> DataFrame:
-    """Asset-class shares by value on each client's first date and on the latest date."""
-    per_class = holdings.groupBy("client_id", "snapshot_date", "asset_class").agg(F.sum("aum").alias("v"))
-    dates = per_class.groupBy("client_id").agg(
-        F.min("snapshot_date").alias("first_date"),
-        F.max(F.when(F.col("snapshot_date") == latest, F.lit(True))).alias("_on_latest"),
-    )
-    clients = dates.where(F.col("_on_latest") & (F.col("first_date") != latest)).select("client_id", "first_date")
-    on_ends = per_class.join(clients, "client_id").where(
-        (F.col("snapshot_date") == F.col("first_date")) | (F.col("snapshot_date") == latest)
-    )
-    day_total = F.sum("v").over(Window.partitionBy("client_id", "snapshot_date"))
-    shares = on_ends.select("client_id", "first_date", "snapshot_date", "asset_class", _percent(F.col("v"), day_total).alias("s"))
-    # A class missing on one end has share 0 there, unless that day's total is 0.
-    totals = on_ends.groupBy("client_id", "snapshot_date").agg(F.sum("v").alias("_t"))
-    first_t = totals.where(F.col("snapshot_date") != latest).select("client_id", F.col("_t").alias("_first_t"))
-    last_t = totals.where(F.col("snapshot_date") == latest).select("client_id", F.col("_t").alias("_last_t"))
-    pivot = shares.groupBy("client_id", "first_date", "asset_class").agg(
-        F.max(F.when(F.col("snapshot_date") == F.col("first_date"), F.col("s"))).alias("_fs"),
-        F.max(F.when(F.col("snapshot_date") == latest, F.col("s"))).alias("_ls"),
-        F.max(F.when(F.col("snapshot_date") == F.col("first_date"), F.lit(1))).alias("_on_first"),
-        F.max(F.when(F.col("snapshot_date") == latest, F.lit(1))).alias("_on_last"),
-    )
-    joined = pivot.join(first_t, "client_id").join(last_t, "client_id")
-    first_share = F.when(F.col("_on_first") == 1, F.col("_fs")).when(F.col("_first_t") != 0, F.lit(0.0))
-    last_share = F.when(F.col("_on_last") == 1, F.col("_ls")).when(F.col("_last_t") != 0, F.lit(0.0))
-    return joined.select(
-        "client_id",
-        "asset_class",
-        "first_date",
-        first_share.alias("first_share_pct"),
-        last_share.alias("latest_share_pct"),
-        (last_share - first_share).alias("change"),
+    """Asset-class shares by value on each client's first date and on the latest date.
+
+    A class missing on one of the two dates has share 0 there, unless that day's total is 0.
+    """
+    per_class = holdings.groupBy("client_id", "snapshot_date", "asset_class").agg(money("aum").alias("_m"))
+    client, day = Window.partitionBy("client_id"), Window.partitionBy("client_id", "snapshot_date")
+    on_first = F.col("snapshot_date") == F.col("first_date")
+    ends = per_class.select(
+        "*", F.min("snapshot_date").over(client).alias("first_date"), F.max("snapshot_date").over(client).alias("_last")
+    ).where((F.col("_last") == latest) & (F.col("first_date") != latest) & (on_first | (F.col("snapshot_date") == latest)))
+    ends = ends.withColumn("_whole", amount(total_money("_m", day)))
+    shares = ends.select(
+        "client_id", "asset_class", "first_date", on_first.alias("_on_first"),
+        _percent(amount("_m"), F.col("_whole")).alias("_s"),
+        F.max(F.when(on_first, F.col("_whole"))).over(client).alias("_first_whole"),
+        F.max(F.when(~on_first, F.col("_whole"))).over(client).alias("_last_whole"),
     )
 
+    def share(on_date: Column, whole: str) -> Column:
+        return F.coalesce(F.max(F.when(on_date, F.col("_s"))), F.when(F.max(whole) != 0, F.lit(0.0)))
+
+    return shares.groupBy("client_id", "asset_class", "first_date").agg(
+        share(F.col("_on_first"), "_first_whole").alias("first_share_pct"),
+        share(~F.col("_on_first"), "_last_whole").alias("latest_share_pct"),
+    ).withColumn("change", F.col("latest_share_pct") - F.col("first_share_pct"))
+
 
 def snapshot_diff(holdings: DataFrame, latest: Column, previous: Column) -> DataFrame:
     """Positions opened, closed or changed in value between two dates, in one aggregation."""
@@ -114,18 +105,17 @@ def snapshot_diff(holdings: DataFrame, latest: Column, previous: Column) -> Data
     on_prev = F.col("snapshot_date") == previous
     on_last = F.col("snapshot_date") == latest
     pos = rows.groupBy("client_id", "asset_class", "asset").agg(
-        F.sum(F.when(on_prev, F.col("aum"))).alias("_p"),
-        F.sum(F.when(on_last, F.col("aum"))).alias("_l"),
-        F.sum(F.abs("aum")).alias("_size"),
+        money(F.when(on_prev, F.col("aum"))).alias("_p"),
+        money(F.when(on_last, F.col("aum"))).alias("_l"),
         F.max(on_prev).alias("_in_p"),
         F.max(on_last).alias("_in_l"),
     )
-    prev_aum = F.when(F.col("_in_p"), F.col("_p"))
-    latest_aum = F.when(F.col("_in_l"), F.col("_l"))
+    prev_aum = F.when(F.col("_in_p"), amount("_p"))
+    latest_aum = F.when(F.col("_in_l"), amount("_l"))
     status = (
         F.when(F.col("_in_l") & ~F.col("_in_p"), F.lit("opened"))
         .when(F.col("_in_p") & ~F.col("_in_l"), F.lit("closed"))
-        .when(settled(F.col("_l") - F.col("_p"), F.col("_size")) != 0, F.lit("changed"))
+        .when(F.coalesce(F.col("_l.exact") != F.col("_p.exact"), F.col("_l.plain") != F.col("_p.plain")), F.lit("changed"))
     )
     return pos.select(
         "client_id", "asset_class", "asset", prev_aum.alias("prev_aum"), latest_aum.alias("latest_aum"), status.alias("status")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.numbers import settled
+from folioflow.functions.numbers import amount, money, total_money
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -61,16 +61,13 @@ def value_mix(rows: DataFrame, entity: str | list[str], label: str, value: str =
     Negative amounts count as they are; the share is null when the total is 0.
     """
     entities = [entity] if isinstance(entity, str) else list(entity)
-    per_label = rows.groupBy(*entities, label).agg(
-        F.sum(value).alias("total_aum"), F.sum(F.abs(value)).alias("_size")
-    )
-    by_entity = Window.partitionBy(*entities)
-    whole = settled(F.sum("total_aum").over(by_entity), F.sum("_size").over(by_entity))
+    per_label = rows.groupBy(*entities, label).agg(money(value).alias("_m"))
+    whole = amount(total_money("_m", Window.partitionBy(*entities)))
     return per_label.select(
         *entities,
         label,
-        "total_aum",
-        _percent(F.col("total_aum"), whole).alias("share_pct"),
+        amount("_m").alias("total_aum"),
+        _percent(amount("_m"), whole).alias("share_pct"),
     )
 
 

@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from folioflow.session import ensure_checkpoint_dir
 
 
+def spread_order(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` sorted over all partitions, equal keys in the order of the input.
+
+    Telling equal rows apart by their place in the input lets the range partitioner
+    split a key that owns a large part of the rows over many tasks.
+    """
+    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
+
+
 def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
     """Add ``name``: the 1-based position of each row in the given order.
 
@@ -23,7 +32,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     executors are lost and tasks rerun.
     """
     ensure_checkpoint_dir(df.sparkSession)
-    ordered = df.orderBy(*order)
+    ordered = spread_order(df, order)
     tagged = ordered.select(
         "*",
         F.spark_partition_id().alias("_part"),

@@ -64,12 +64,15 @@ def near_duplicates(distinct_raw: DataFrame) -> DataFrame:
 
 
 def late_period_rows(raw: DataFrame) -> DataFrame:
-    """Raw rows whose ingestion month differs from their accounting period month."""
+    """Raw rows whose ingestion month differs from their accounting period month.
+
+    ``months_late`` is null if it is too large for an INT, as with a year of nine digits.
+    """
     iy, im, py, pm = (read_plain_int(c) for c in ("ingestion_year", "ingestion_month", "period_year", "period_month"))
     late = (iy.cast("bigint") * 12 + im) - (py.cast("bigint") * 12 + pm)
     rows = raw.select(*RAW_COLUMNS, late.alias("_late"))
     return rows.where(F.col("_late").isNotNull() & (F.col("_late") != 0)).select(
-        *RAW_COLUMNS, F.col("_late").cast("int").alias("months_late")
+        *RAW_COLUMNS, F.col("_late").try_cast("int").alias("months_late")
     )
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.functions.numbers import settled
+from folioflow.functions.numbers import amount, money, total_money
 
 
 def _percent(part: Column, whole: Column) -> Column:
@@ -94,13 +94,10 @@ def rolling_months(monthly: DataFrame, value: str = "avg_total_aum", width: int
 
 def label_value_by_date(holdings: DataFrame, label: str) -> DataFrame:
     """Per (snapshot_date, label): sum of aum and its share of that date's total."""
-    per = holdings.groupBy("snapshot_date", label).agg(
-        F.sum("aum").alias("total_aum"), F.sum(F.abs("aum")).alias("_size")
-    )
-    day = Window.partitionBy("snapshot_date")
-    whole = settled(F.sum("total_aum").over(day), F.sum("_size").over(day))
+    per = holdings.groupBy("snapshot_date", label).agg(money("aum").alias("_m"))
+    whole = amount(total_money("_m", Window.partitionBy("snapshot_date")))
     return per.select(
-        "snapshot_date", label, "total_aum", _percent(F.col("total_aum"), whole).alias("share_pct")
+        "snapshot_date", label, amount("_m").alias("total_aum"), _percent(amount("_m"), whole).alias("share_pct")
     )
 
 

@@ -15,9 +15,9 @@ quarantine of failing rows is a separate cheap pass.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from folioflow.operators.cleaning import (
@@ -27,11 +27,14 @@ from folioflow.operators.cleaning import (
     type_rows,
     typing_reason_rows,
 )
-from folioflow.functions import valid_date
+from folioflow.functions import read_int, valid_date
 from folioflow.operators.enrich import enrich, has_all_codes, prepared_catalogs
 from folioflow.rules import HOLDINGS_COLUMNS, RAW_COLUMNS, CurationRules
 from folioflow.sources.tables import Catalogs, Inputs
 
+# Snapshot dates looked up at a time when the newest ones are searched.
+_DATES_AT_ONCE = 16
+
 
 class Curation:
     """Lazy plans of one curation run over a raw history and its catalogs."""
@@ -101,38 +104,83 @@ class Curation:
         """Distinct typed, recoded rows before the catalog joins."""
         return type_rows(self.typable.distinct(), self.rules)
 
+    def arrivals(self, delivered: DataFrame) -> DataFrame:
+        """The curated holdings of delivered rows (raw columns and ``arrived_at``), with ``arrived_on``.
+
+        Of equal raw rows the one that arrived first counts, so a second delivery adds nothing.
+        """
+        rows = delivered.where(self.complete_condition & self.long_id_condition)
+        typable = enforce_typing(rows.select(*RAW_COLUMNS, "arrived_at"), self.rules, self.on_error)
+        first = typable.groupBy(*RAW_COLUMNS).agg(F.min("arrived_at").cast("date").alias("arrived_on"))
+        return enrich(type_rows(first, self.rules, ("arrived_on",)), self.catalogs).select(*HOLDINGS_COLUMNS, "arrived_on")
+
     # -- stage 4 -----------------------------------------------------------
     @property
     def holdings(self) -> DataFrame:
         """The curated holdings, one row per joined result, columns in table order."""
         return enrich(self.typed, self.catalogs).select(*HOLDINGS_COLUMNS)
 
-    @property
-    def latest_date(self) -> Column:
-        """Scalar column: the greatest snapshot date of the curated holdings.
+    # -- single dates --------------------------------------------------------
+    @cached_property
+    def _date_texts(self) -> DataFrame:
+        """Every real date that the history names, with the texts its three parts are written in."""
+        parts = ("ingestion_year", "ingestion_month", "ingestion_day")
+        written = self.raw.groupBy(*parts).agg(F.count(F.lit(1)).alias("n")).where(all_present(parts))
+        dated = written.select(*parts, valid_date(*(read_int(c) for c in parts)).alias("snapshot_date"))
+        return dated.where(F.col("snapshot_date").isNotNull()).groupBy("snapshot_date").agg(
+            *(F.collect_set(c).alias(c) for c in parts)
+        )
+
+    def _on(self, dates: list[Row]) -> "Curation":
+        """This curation over only the raw rows that can land on one of the dates.
+
+        The texts of the dates are compared as they are, so the filter reaches the scan.
+        """
+        texts = [{t for d in dates for t in d[c]} for c in ("ingestion_year", "ingestion_month", "ingestion_day")]
+        columns = ("ingestion_year", "ingestion_month", "ingestion_day")
+        wanted = reduce(lambda a, b: a & b, [F.col(c).isin(*sorted(t)) for c, t in zip(columns, texts, strict=True)])
+        narrowed = Curation(self.raw.where(wanted), self._catalogs, on_error=self.on_error, rules=self.rules)
+        narrowed.__dict__["catalogs"] = self.catalogs
+        return narrowed
+
+    def newest_dates(self, n: int) -> list[Row]:
+        """The ``n`` newest snapshot dates of the curated holdings, newest first, with their texts.
 
-        Deduplication never removes a date (one copy of each row stays) and the
-        catalog joins only decide whether a row survives, so the date is found
-        from kept, typable rows that match all three catalogs, with no shuffle.
+        The history's date texts are grouped first, which reads three columns.  Then rows are
+        typed and matched for one date at a time, from the newest down, until enough dates
+        have a row that survives.  With ``on_error='fail'`` only those rows can raise.
         """
-        rows = type_rows(self.typable, self.rules)
-        return has_all_codes(rows, self.catalogs).agg(F.max("snapshot_date")).scalar()
+        found: list[Row] = []
+        older = self._date_texts
+        while True:
+            # A few dates at a time: most often the first ones have rows that survive.
+            candidates = older.orderBy(F.col("snapshot_date").desc()).limit(_DATES_AT_ONCE).collect()
+            for date in candidates:
+                part = self._on([date])
+                survivors = has_all_codes(type_rows(part.typable, self.rules), self.catalogs)
+                if not survivors.where(F.col("snapshot_date") == F.lit(date["snapshot_date"])).isEmpty():
+                    found.append(date)
+                    if len(found) == n:
+                        return found
+            if len(candidates) < _DATES_AT_ONCE:
+                return found
+            older = self._date_texts.where(F.col("snapshot_date") < F.lit(candidates[-1]["snapshot_date"]))
 
+    @cached_property
+    def latest_date(self) -> Column:
+        """The greatest snapshot date of the curated holdings, null if there are none."""
+        newest = self.newest_dates(1)
+        return F.lit(newest[0]["snapshot_date"] if newest else None).cast("date")
 
-    def holdings_for(self, date: Column) -> DataFrame:
-        """Curated holdings of one snapshot date, parsing only rows that can carry it.
+    def newest_holdings(self, n: int = 1) -> tuple[DataFrame, list[Column]]:
+        """The curated holdings of the ``n`` newest snapshot dates, and those dates (null where missing).
 
-        Plain integer texts read by a direct cast give the same value as the
-        full reading, so a row whose date parts read directly to another date
-        cannot land on ``date``; only those rows are skipped before the full
-        per-row parse and the deduplication shuffle.
+        Only raw rows of these dates are deduplicated and typed.
         """
-        parts = [F.col(c).try_cast("int") for c in ("ingestion_year", "ingestion_month", "ingestion_day")]
-        quick = valid_date(*parts)
-        candidates = self.raw.where(quick.isNull() | (quick == date))
-        narrowed = Curation(candidates, self._catalogs, on_error=self.on_error, rules=self.rules)
-        narrowed.__dict__["catalogs"] = self.catalogs
-        return narrowed.holdings.where(F.col("snapshot_date") == date)
+        newest = self.newest_dates(n)
+        dates = [d["snapshot_date"] for d in newest]
+        rows = (self._on(newest) if newest else self).holdings.where(F.col("snapshot_date").isin(*dates) if dates else F.lit(False))
+        return rows, [F.lit(d).cast("date") for d in dates + [None] * (n - len(dates))]
 
 
 def curate(raw: DataFrame, catalogs: Catalogs, on_error: str = "fail", rules: CurationRules | None = None) -> DataFrame:

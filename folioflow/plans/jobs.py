@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folioflow import schemas
 from folioflow.plans import audits, reports
 from folioflow.plans.curation import Curation
 from folioflow.plans.tables import upsert_clients
-from folioflow.operators import changes, quality
+from folioflow.operators import affinity, changes, quality
 from folioflow.session import new_run_dir
 from folioflow.sources import files, lines as line_parsing
 from folioflow.sources.sinks import read_holdings, read_partitioned, read_table, write_holdings, write_partitioned, write_table
@@ -36,8 +37,8 @@ def _holdings_and_latest(spark: SparkSession, folder: str):
 
 def _latest_rows(spark: SparkSession, folder: str):
     """Holdings of the latest date only (for reports that read nothing else) and that date."""
-    c = curation(spark, folder)
-    return c.holdings_for(c.latest_date), c.latest_date
+    rows, (latest,) = curation(spark, folder).newest_holdings()
+    return rows, latest
 
 
 # -- curation --------------------------------------------------------------
@@ -49,9 +50,9 @@ def store_curation(c: Curation, holdings_path: str, quarantine_path: str, replac
         write_table(c.quarantine, quarantine_path, "overwrite")
 
 
-def curate_holdings(spark: SparkSession, folder: str, on_error: str = "drop") -> DataFrame:
+def curate_holdings(spark: SparkSession, folder: str, on_error: str = "drop", target: str | None = None) -> DataFrame:
     """Curate the raw history into the holdings table stored by snapshot date."""
-    run = new_run_dir(spark, "curate")
+    run = target or new_run_dir(spark, "curate")
     c = curation(spark, folder, on_error)
     store_curation(c, f"{run}/holdings", f"{run}/quarantine")
     return read_holdings(spark, f"{run}/holdings")
@@ -64,9 +65,9 @@ def merge_batch(spark: SparkSession, raw_batch: DataFrame, catalogs: Catalogs, h
     return read_holdings(spark, holdings_path)
 
 
-def curate_holdings_for_dates(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the raw history as a batch into an (initially empty) stored holdings table."""
-    run = new_run_dir(spark, "merge")
+def curate_holdings_for_dates(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Merge the raw history as a batch into a stored holdings table, replacing the dates that it brings."""
+    run = target or new_run_dir(spark, "merge")
     return merge_batch(spark, read_raw_holdings(spark, folder), read_catalogs(spark, folder), f"{run}/holdings")
 
 
@@ -164,11 +165,15 @@ def files_to_holdings(spark: SparkSession, folder: str) -> DataFrame:
     return read_holdings(spark, f"{run}/holdings")
 
 
-def load_catalogs(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the three catalog tables when missing, append the input rows, list what was stored."""
+def load_catalogs(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Create the three catalog tables when missing, append the input rows, list what is stored.
+
+    Without the name of an existing database, the tables are made in a new one.
+    """
     run = new_run_dir(spark, "catalogs")
-    database = run.rsplit("/", 1)[-1].replace("-", "_")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run}'")
+    if database is None:
+        database = run.rsplit("/", 1)[-1].replace("-", "_")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{run}'")
     catalogs = read_catalogs(spark, folder)
     stored = []
     for name, df, code, label in (
@@ -383,7 +388,8 @@ def portfolio_drift(spark, folder):
 
 def snapshot_diff(spark, folder):
     """Positions opened, closed or changed between the two latest dates."""
-    return reports.snapshot_diff(*_holdings_and_latest(spark, folder))
+    rows, (latest, _) = curation(spark, folder).newest_holdings(2)
+    return reports.snapshot_diff(rows, latest)
 
 
 def dormant_clients(spark, folder):
@@ -431,6 +437,23 @@ def aum_change_drivers(spark, folder):
     return changes.aum_change_drivers(curation(spark, folder).holdings)
 
 
+def snapshot_revisions(spark, folder):
+    """How the size and value of each snapshot date changed as further files for it arrived."""
+    delivered = line_parsing.lines_to_raw(read_holding_lines(spark, folder))
+    c = Curation(delivered, read_catalogs(spark, folder), on_error="drop")
+    return changes.revisions(c.arrivals(delivered))
+
+
+def asset_cooccurrence(spark, folder, min_clients=10):
+    """Pairs of assets that clients hold together at the latest date."""
+    return affinity.asset_pairs(_latest_rows(spark, folder)[0], min_clients)
+
+
+def asset_recommendations(spark, folder, k=5):
+    """The assets that each client never held but most likely wants, learned from all holdings."""
+    return affinity.asset_recommendations(curation(spark, folder).holdings, k)
+
+
 # -- jobs that store tables ------------------------------------------------
 
 def reconcile_history_with_files(spark, folder):
@@ -441,28 +464,40 @@ def reconcile_history_with_files(spark, folder):
     return changes.reconciliation(spark.read.schema(positions.schema).parquet(path))
 
 
-def client_profile_history(spark, folder):
-    """Write and return each client's risk-profile and segment validity periods."""
-    run = new_run_dir(spark, "profiles")
+def client_profile_history(spark, folder, target=None):
+    """Write (replacing what is there) and return each client's risk-profile and segment validity periods."""
+    run = target or new_run_dir(spark, "profiles")
     write_table(reports.client_profile_history(curation(spark, folder).holdings), f"{run}/client_profile_history")
     return spark.read.parquet(f"{run}/client_profile_history").select(
         "client_id", "risk_profile", "segment", "valid_from", "valid_to", "is_current"
     )
 
 
-def upsert_client_dimension(spark, folder):
+def upsert_client_dimension(spark, folder, target=None):
     """Merge every client's latest profile and segment into a client table."""
-    run = new_run_dir(spark, "clients")
+    run = target or new_run_dir(spark, "clients")
     source = reports.client_dimension_source(curation(spark, folder).holdings)
     return upsert_clients(spark, source, f"{run}/clients")
 
 
-def export_latest_snapshot(spark, folder):
-    """Publish the latest snapshot as a folder partitioned by segment and read it back."""
-    run = new_run_dir(spark, "export")
-    path = f"{run}/latest_snapshot"
-    write_partitioned(latest_snapshot(spark, folder), path, "segment", replace="all")
-    return read_partitioned(spark, path, schemas.HOLDINGS)
+def export_latest_snapshot(spark, folder, target=None):
+    """Publish the latest snapshot as a folder partitioned by segment (replaced) and read it back.
+
+    The label is also a data column: names of partition folders don't tell empty from missing.
+    """
+    path = f"{target or new_run_dir(spark, 'export')}/latest_snapshot"
+    write_partitioned(latest_snapshot(spark, folder).withColumn("segment_label", F.col("segment")), path, "segment", replace="all")
+    stored = read_partitioned(spark, path, T.StructType([*schemas.HOLDINGS.fields, T.StructField("segment_label", T.StringType())]))
+    return stored.withColumn("segment", F.col("segment_label")).select(*schemas.HOLDINGS.fieldNames())
+
+
+def dashboard_feed(spark, folder, target=None):
+    """Write (replacing what is there) and return one table with the data of all dashboard charts."""
+    path = f"{target or new_run_dir(spark, 'feed')}/dashboard_feed"
+    c = curation(spark, folder)
+    snapshot, (latest,) = c.newest_holdings()
+    write_table(reports.dashboard_feed(c.holdings, snapshot, latest), path)
+    return read_table(spark, path)
 
 
 DASHBOARD_REPORTS = (
@@ -488,9 +523,9 @@ def publish_dashboard(spark: SparkSession, raw: DataFrame, catalogs: Catalogs, o
     )
 
 
-def refresh_dashboard(spark, folder):
+def refresh_dashboard(spark, folder, target=None):
     """Entry point: curate and store holdings, publish the dashboard reports, return the segment mix."""
-    run = new_run_dir(spark, "dashboard")
+    run = target or new_run_dir(spark, "dashboard")
     inputs = read_inputs(spark, folder)
     return publish_dashboard(spark, inputs.raw, inputs.catalogs, run)
 

@@ -8,9 +8,12 @@ the documented columns, in order.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folioflow.functions.numbers import amount, money, total_money
 from folioflow.operators import clients, composition, trends
 from folioflow.operators.quality import label_conflicts, label_variants
 from folioflow.operators.snapshots import at_date, latest_date, latest_date_row, previous_date
@@ -96,16 +99,15 @@ def asset_holders_latest(h: DataFrame, latest: Column | None = None) -> DataFram
     """Per asset at the latest date: holders, rows, value and share of the day's value."""
     s = latest_snapshot(h, latest).where(F.col("asset").isNotNull())
     per_client = s.groupBy("asset", "client_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("aum").alias("_v"), F.sum(F.abs("aum")).alias("_s")
+        F.count(F.lit(1)).alias("_n"), money("aum").alias("_m")
     )
     per_asset = per_client.groupBy("asset").agg(
-        F.count(F.lit(1)).alias("n_clients"), F.sum("_n").alias("n_rows"), F.sum("_v").alias("total_aum"), F.sum("_s").alias("_size")
+        F.count(F.lit(1)).alias("n_clients"), F.sum("_n").alias("n_rows"), total_money("_m").alias("_m")
     )
     # One row per asset name (bounded by the catalog), so a global window is cheap.
-    day = composition.Window.partitionBy()
-    day_total = composition.settled(F.sum("total_aum").over(day), F.sum("_size").over(day))
+    day_total = amount(total_money("_m", Window.partitionBy()))
     return per_asset.select(
-        "asset", "n_clients", "n_rows", "total_aum", composition._percent(F.col("total_aum"), day_total).alias("share_pct")
+        "asset", "n_clients", "n_rows", amount("_m").alias("total_aum"), composition._percent(amount("_m"), day_total).alias("share_pct")
     )
 
 
@@ -116,6 +118,30 @@ def segment_risk_class_cube(h: DataFrame, latest: Column | None = None) -> DataF
     return cube.select("segment", "risk_profile", "asset_class", "level", "n_rows", "total_aum")
 
 
+def dashboard_feed(h: DataFrame, snapshot: DataFrame, latest: Column) -> DataFrame:
+    """The data of all dashboard charts in one table, in the order in which they are drawn.
+
+    ``h`` is the whole history and ``snapshot`` has at least its rows of the latest date.  A
+    chart's selection is the year, client, segment or risk profile that the user picks.
+    """
+    monthly = monthly_mean_aum(h)
+    charts = [
+        monthly.select(
+            F.lit("monthly").alias("chart"), F.col("year").cast("string").alias("selection"),
+            F.col("month").cast("string").alias("label"), F.col("month").alias("_place"), F.col("avg_aum").alias("value"),
+        )
+    ]
+    for chart, mix in (
+        ("client_class", client_class_mix), ("client_asset", client_asset_mix), ("segment_class", segment_class_mix), ("risk_class", risk_class_mix)
+    ):
+        found = mix(snapshot, latest)
+        selection, label = found.columns[:2]
+        charts.append(found.select(F.lit(chart), F.col(selection).cast("string"), label, F.lit(0), "share_pct"))
+    rows = reduce(DataFrame.union, charts)
+    drawn = Window.partitionBy("chart", "selection").orderBy("_place", "label")
+    return rows.select("chart", "selection", "label", F.row_number().over(drawn).alias("position"), "value")
+
+
 # -- trends ----------------------------------------------------------------
 
 def monthly_mean_aum(h: DataFrame, year: int | None = None) -> DataFrame:

@@ -8,12 +8,14 @@ column name, as the load of a catalog should never drop rows already stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folioflow import schemas
+from folioflow.functions import read_int
 from folioflow.rules import MISSING_TOKENS
+from folioflow.sources.lines import split_fields
 
 
 def null_tokens(df: DataFrame, columns=None) -> DataFrame:
@@ -24,16 +26,19 @@ def null_tokens(df: DataFrame, columns=None) -> DataFrame:
     )
 
 
-# Holds what a CSV row has beyond the fields of its schema.
-_SURPLUS = "_surplus"
+# The text of a CSV row that has more or fewer fields than its schema.
+_RECORD = "_record"
 
 
-def _csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    fields = [T.StructField(name, T.StringType()) for name in (*schema.fieldNames(), _SURPLUS)]
-    return (
+def _csv_text(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    fields = [T.StructField(name, T.StringType()) for name in (*schema.fieldNames(), _RECORD)]
+    rows = (
         spark.read.option("header", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _RECORD)
+        .option("columnPruning", False)  # a pruned read doesn't count fields
+        .option("multiLine", multi_line)
         .option("enforceSchema", True)
         .option("nullValue", None)
         .option("emptyValue", "")
@@ -42,24 +47,36 @@ def _csv_text(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
         .schema(T.StructType(fields))
         .csv(path)
     )
+    too_many = F.size(split_fields(F.col(_RECORD))) > len(schema.fieldNames())
+    return rows.withColumn("_overlong", F.coalesce(F.col(_RECORD).isNotNull() & too_many, F.lit(False)))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headed CSV files as text, by position onto ``schema`` (default: raw holdings).
+def _typed(c: str, kind: T.DataType) -> Column:
+    # Exports write integer columns that have gaps as 1007.0.
+    return (read_int(c) if kind == T.IntegerType() else F.col(c).cast(kind)).alias(c)
 
-    Short rows are padded with nulls, doubled quotes inside quoted fields read as one
-    quote, and missing-value tokens become null before any typing.  Rows with more fields
-    than the schema are left to :func:`read_overlong_csv`.
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """Read headed CSV files by position onto ``schema`` (default: raw holdings, all text).
+
+    Short rows are padded with nulls, doubled quotes inside quoted fields read as one quote,
+    and missing-value tokens become null before any typing.  Unreadable integers are null.
+    Rows with more fields than the schema are left to :func:`read_overlong_csv`.
+
+    Quoted fields may hold line breaks (in files whose lines end in CR LF, such a break reads
+    as LF).  Each file is then read by one task, so a large history
+    should come as many files; without ``multi_line`` files are split, and every line is a row.
     """
     schema = schema or schemas.RAW_HOLDINGS
-    cleaned = null_tokens(_csv_text(spark, path, schema).where(F.col(_SURPLUS).isNull()))
-    return cleaned.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cleaned = null_tokens(_csv_text(spark, path, schema, multi_line).where(~F.col("_overlong")), schema.fieldNames())
+    return cleaned.select(*[_typed(f.name, f.dataType) for f in schema.fields])
 
 
-def read_overlong_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """The rows that have more fields than ``schema``, as text, for quarantine."""
+def read_overlong_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = True) -> DataFrame:
+    """The rows that have more fields than ``schema``, as text, for quarantine; ``record`` is the whole row."""
     schema = schema or schemas.RAW_HOLDINGS
-    return _csv_text(spark, path, schema).where(F.col(_SURPLUS).isNotNull()).select(*schema.fieldNames())
+    rows = _csv_text(spark, path, schema, multi_line).where("_overlong")
+    return rows.select(*schema.fieldNames(), F.col(_RECORD).alias("record"))
 
 
 CATALOG_SCHEMAS = {
@@ -69,16 +86,20 @@ CATALOG_SCHEMAS = {
 }
 
 
-def create_table_if_missing(spark: SparkSession, name: str, schema: T.StructType, location: str) -> None:
-    """Register a Parquet table at location unless a table of that name exists; rows stay in place."""
+def create_table_if_missing(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None) -> None:
+    """Create a Parquet table unless one of that name exists; existing rows stay in place.
+
+    It lies at ``location``, or where the catalog keeps its tables.
+    """
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet LOCATION '{location}'")
+    place = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{place}")
 
 
-def append_by_name(df: DataFrame, table: str) -> None:
-    """Append df to a table, matching columns by name and casting to the table's types."""
+def append_by_name(df: DataFrame, table: str, replace: bool = False) -> None:
+    """Append df to a table (or replace its rows), matching columns by name and casting to the table's types."""
     target = df.sparkSession.table(table).schema
-    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(table)
+    df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields]).write.insertInto(table, overwrite=replace)
 
 
 def load_catalog(spark: SparkSession, df: DataFrame, name: str, location: str, table: str | None = None) -> str:

@@ -81,9 +81,13 @@ def test_client_dimension_merge_twice_changes_nothing(spark):
 
 def test_load_catalogs_twice_doubles_rows(spark):
     folder = data_dir("sf0.001")
-    first = jobs.load_catalogs(spark, folder)
-    n = first.count()
-    assert n == sum(spark.read.parquet(os.path.join(folder, f"{t}.parquet")).count() for t in ("assets", "risk_profiles", "segments"))
+    spark.sql("CREATE DATABASE catalogs_test")
+    try:
+        n = jobs.load_catalogs(spark, folder, "catalogs_test").count()
+        assert n == sum(spark.read.parquet(os.path.join(folder, f"{t}.parquet")).count() for t in ("assets", "risk_profiles", "segments"))
+        assert jobs.load_catalogs(spark, folder, "catalogs_test").count() == 2 * n
+    finally:
+        spark.sql("DROP DATABASE catalogs_test CASCADE")
 
 
 def test_ordered_raw_history_positions(spark):
@@ -106,10 +110,25 @@ def test_ordered_raw_history_positions(spark):
     assert all(key(a) <= key(b) for a, b in zip(by_seq, by_seq[1:]))
 
 
-def test_export_replaces_folder(spark):
+def test_export_replaces_folder(spark, tmp_path):
     folder = data_dir("sf0.001")
-    a = jobs.export_latest_snapshot(spark, folder).count()
-    assert a == jobs.latest_snapshot(spark, folder).count()
+    expected = sorted(map(str, jobs.latest_snapshot(spark, folder).collect()))
+    for _ in range(2):
+        assert sorted(map(str, jobs.export_latest_snapshot(spark, folder, str(tmp_path)).collect())) == expected
+
+
+def test_jobs_run_twice_into_the_same_target_store_the_same_rows(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    for job in (jobs.curate_holdings, jobs.curate_holdings_for_dates, jobs.client_profile_history, jobs.upsert_client_dimension, jobs.dashboard_feed):
+        first, second = (sorted(map(str, job(spark, folder, target=str(tmp_path / job.__name__)).collect())) for _ in range(2))
+        assert first and first == second, job.__name__
+
+
+def test_empty_and_missing_segments_survive_the_export(spark, tmp_path):
+    tables = catalogs(spark, segments=[("RT", ""), ("PV", None)])
+    for name, table in {"raw_holdings": raw_frame(spark), **vars(tables)}.items():
+        table.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert {r.segment for r in jobs.export_latest_snapshot(spark, str(tmp_path)).collect()} == {"", None}
 
 
 def test_stored_holdings_round_trip(spark):
