@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.llm.shared import lookup, stored
+from folioflow.llm.shared import stored
 
 
 def _star(links: DataFrame) -> DataFrame:
-    """Point every ``a`` and its neighbours ``b`` at the least of them all."""
+    """Point every ``a`` and its neighbours ``b`` at the least of them all.
+
+    A node may have a third of all links.  They stream past its one row in ``least``, and
+    adaptive execution splits them where they are too many for a task.
+    """
     least = links.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("root"))
-    return lookup(links, least, ["a"], F.col("b"), "inner")
+    return links.join(least, "a")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -105,20 +105,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     row without a doc_id has no next document; its last quarter is only cut off.  Rows that
     share a doc_id are each compared with the same next document.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
-    # Dealt out once by doc_id; both joins below read the same shuffle files.
-    texts = fingerprint(texts).repartition("doc_id")
-    wanted = _next_ids(docs).join(
-        docs.groupBy("doc_id").agg(F.max(F.floor(F.char_length(F.coalesce("text", F.lit(""))) / 4)).cast("int").alias("need")), "doc_id"
-    ).select(F.col("doc_id").alias("_for"), F.col("next_id").alias("doc_id"), "need")
-    beginnings = (
-        texts.dropDuplicates(["doc_id"]).join(wanted, "doc_id")
-        .select(F.col("_for").alias("doc_id"), F.left("text", F.col("need")).alias("beginning"), F.col("vector").alias("next_vector"))
-    )
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # Dealt out once by doc_id.  Both joins need the same columns of it, so they read the same shuffle files.
+    dealt = texts.where("doc_id is not null").repartition("doc_id")
+    n_chars = F.char_length("text").cast("long")
+    needs = texts.groupBy("doc_id").agg(F.max(F.floor(n_chars / 4)).cast("int").alias("need"))
+    wanted = _next_ids(docs).join(needs, "doc_id").select(F.col("doc_id").alias("_for"), F.col("next_id").alias("doc_id"), "need")
+    openings = dealt.join(wanted, "doc_id").select(F.col("_for").alias("doc_id"), F.left("text", F.col("need")).alias("opening"), paragraph_hashes(F.col("text")).alias("_hashes"))
+    openings = openings.select("doc_id", "opening", vector_sum(F.col("_hashes")).alias("next_vector")).dropDuplicates(["doc_id"])
+    alone = texts.where("doc_id is null").select("*", F.lit(None).cast("string").alias("opening"), F.lit(None).cast("array<long>").alias("next_vector"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    edited = texts.join(beginnings, "doc_id", "left").select(
+    edited = fingerprint(dealt.join(openings, "doc_id", "left").union(alone).withColumn("n_chars", n_chars)).select(
         "doc_id", "n_chars", "vector", "next_vector",
-        F.concat(F.left("text", (F.col("n_chars") - quarter).cast("int")), F.left(F.coalesce("beginning", F.lit("")), quarter)).alias("edited"),
+        F.concat(F.left("text", (F.col("n_chars") - quarter).cast("int")), F.left(F.coalesce("opening", F.lit("")), quarter)).alias("edited"),
     )
     compared = fingerprint(edited, "edited", "edited_vector")
     for name in ("vector", "edited_vector", "next_vector"):

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 
 from folioflow.llm.words import text_slices
@@ -30,13 +32,26 @@ _FLUSH_KEYS = 4_000_000
 
 @dataclass
 class Frequency:
-    """Levels of keys, and how many keys are repeated and how often in all."""
+    """Levels of keys, and how many keys are repeated and how often in all.
+
+    ``pieces`` are compressed parts of the bit tables: number of the level, first byte, content.
+    Only tasks that look up keys unpack them.
+    """
 
     levels: tuple[tuple[int, int], ...]
-    tables: list[np.ndarray]
+    pieces: list[tuple[int, int, bytes]]
     repeated: int
     occurrences: int
 
+    @cached_property
+    def tables(self) -> list[np.ndarray]:
+        """One bit table for each level."""
+        tables = [np.zeros(1 << (bits - 3), np.uint8) for _, bits in self.levels]
+        for at, first, content in self.pieces:
+            raw = np.frombuffer(zstandard.decompress(content), np.uint8)
+            tables[at][first : first + len(raw)] = raw
+        return tables
+
     @property
     def mean_repeats(self) -> float:
         """Mean number of occurrences of a repeated key."""
@@ -87,7 +102,7 @@ def key_frequency(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarr
         for at, (least, bits) in enumerate(levels):
             marks = np.zeros(1 << (bits - _SEGMENT_BITS), bool)
             marks[keys[counts >= least] >> (_COUNTED_BITS - bits)] = True
-            rows.append(np.packbits(marks, bitorder="little").tobytes() if marks.any() else None)
+            rows.append(zstandard.compress(np.packbits(marks, bitorder="little").tobytes()) if marks.any() else None)
         repeated = counts[counts > 1]
         n = len(levels)
         return pa.table({
@@ -98,11 +113,10 @@ def key_frequency(texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarr
     sent = texts.mapInArrow(send, "segment int, gaps binary")
     # 2**10 segments with their share of the bit tables: the same size for every corpus.
     found = sent.groupBy("segment").applyInArrow(count, "segment int, at int, marks binary, keys long, seen long").collect()
-    tables = [np.zeros(1 << (bits - 3), np.uint8) for _, bits in levels]
-    for row in found:
-        if row["marks"] is not None:
-            width = len(row["marks"])
-            first = (row["segment"] & ((1 << _SEGMENT_BITS) - 1)) * width
-            tables[row["at"]][first : first + width] = np.frombuffer(row["marks"], np.uint8)
+    pieces = [
+        (row["at"], (row["segment"] & ((1 << _SEGMENT_BITS) - 1)) << (levels[row["at"]][1] - _SEGMENT_BITS - 3), bytes(row["marks"]))
+        for row in found
+        if row["marks"] is not None
+    ]
     per_segment = [r for r in found if r["at"] == 0]
-    return Frequency(levels, tables, sum(r["keys"] for r in per_segment), sum(r["seen"] for r in per_segment))
+    return Frequency(levels, pieces, sum(r["keys"] for r in per_segment), sum(r["seen"] for r in per_segment))
