@@ -8,10 +8,10 @@ Only letters count, in lower case, so that markup, digits and capitals don't tip
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ PIECE_BYTES = 1024
 MIN_MARGIN = 0.01
 
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+_NO_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str) -> str:
