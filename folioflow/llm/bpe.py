@@ -1,37 +1,131 @@
 """Byte-level BPE encoding in which each distinct word is merged once for the whole corpus.
 
-Texts are split into words (pre-tokens), whose ids don't depend on what stands around them.  A
-word's ids go to every block of documents that has it, which puts them in the order of its texts.
-Decoding looks ids up in the table of token bytes.
+Texts are split into words (pre-tokens).  Every block of documents sends its distinct words,
+with the positions where they stand, to the task that owns the word; that task encodes a word
+once, however many blocks have it, and sends the ids back to the blocks, which put them in
+order.  Words of one block for one owner travel as one row of packed arrays, so the shuffles
+carry about two bytes for each word of text.  Decoding looks ids up in the table of token bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+import zlib
+from array import array
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.llm.tokenizing import SPLIT_PATTERN, encoding, read_ranks, tokenizer_file
-from folioflow.llm.word_blocks import per_distinct_word
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 # Words in a block of documents.
 BLOCK_WORDS = 2_000_000
 
+_SENT = "block string, owner int, words binary, word_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
+_ENCODED = "block string, ids binary, id_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
+
+
+def _record(schema: str, rows: list[tuple]) -> pa.RecordBatch:
+    kinds = {"string": pa.string(), "int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [field.split() for field in schema.split(", ")]
+    columns = list(zip(*rows, strict=True)) or [[]] * len(fields)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], names=[name for name, _ in fields]
+    )
+
+
+def _squeezed(raw: bytes) -> bytes:
+    return zstandard.compress(raw, 9)
+
+
+# Numbers below this take one byte; of larger ones it holds what the other bytes don't.
+_SHORT = 224
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Unsigned 32-bit integers, compressed: a byte for each number, then two more for each large one."""
+    large = values[values >= _SHORT] - _SHORT
+    first = np.where(values < _SHORT, values, _SHORT + (np.maximum(values, _SHORT) - _SHORT >> 16 & 31)).astype(np.uint8)
+    if len(large) and large.max() >> 21:  # too large for the first byte: as they are
+        return b"\1" + _squeezed(values.astype("<u4").tobytes())
+    planes = [(large >> shift & 255).astype(np.uint8).tobytes() for shift in (8, 0)]
+    return b"\0" + _squeezed(np.uint64(len(first)).tobytes() + first.tobytes() + b"".join(planes))
 
-def _in_text_order(docs: pa.RecordBatch, ends: np.ndarray, numbers: np.ndarray, times: np.ndarray, places: np.ndarray, ids: np.ndarray) -> pa.Table:
-    """The ids of each document of a block, from those of its words."""
-    begin, size = places[0][numbers], places[1][numbers]
-    after = np.cumsum(size)
-    take = np.repeat(begin - (after - size), size) + np.arange(after[-1] if len(after) else 0)
-    raw = ids.astype("<u4")[take]
-    cuts = np.concatenate([[0], after])[np.concatenate([[0], ends])]
-    return pa.table({"doc_id": docs.column("doc_id"), "ids": pa.array([raw[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    raw = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8)
+    if packed[0]:
+        return raw.view("<u4").astype(np.int64)
+    n = int(raw[:8].view(np.uint64)[0])
+    values, planes = raw[8 : 8 + n].astype(np.int64), raw[8 + n :].reshape(2, -1).astype(np.int64)
+    large = values >= _SHORT
+    values[large] = (values[large] - _SHORT << 16) + (planes[0] << 8) + planes[1] + _SHORT
+    return values
+
+
+def _split_block(block: str, owned_by: int, doc_ids: list, number: dict[str, int], found: array, ends: list[int]) -> list[tuple]:
+    """One row for each owner: its distinct words and where they stand in the block.
+
+    ``number`` numbers the distinct words, ``found`` has the number of every word of the text.
+    """
+    # Neighbours in the alphabet compress well.
+    distinct = sorted(number)
+    rank = np.empty(len(distinct), np.int64)
+    rank[np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))] = np.arange(len(distinct))
+    index = rank[np.frombuffer(found, np.int32)] if len(found) else np.zeros(0, np.int64)
+    owners = np.fromiter((zlib.crc32(w.encode()) % owned_by for w in distinct), np.int64, len(distinct))
+    # Positions by owner, then by word, then ascending.
+    order = np.lexsort((index, owners[index]))
+    counts = np.bincount(index, minlength=len(distinct))
+    rows, at = [], 0
+    ids = pa.array(doc_ids, pa.int64())
+    about = (ids.fill_null(0).to_numpy().tobytes() + ids.is_null().cast(pa.int8()).to_numpy().tobytes(), np.array(ends, "<i8").tobytes())
+    for owner in range(owned_by):
+        mine = np.flatnonzero(owners == owner)
+        n = int(counts[mine].sum())
+        if n or owner == 0:  # the first row also tells the block's documents
+            raw = [distinct[i].encode() for i in mine]
+            places = order[at : at + n]
+            gaps = np.diff(places, prepend=0)
+            gaps[np.cumsum(counts[mine])[:-1]] = places[np.cumsum(counts[mine])[:-1]]  # a word's first place is absolute
+            rows.append((block, owner, _squeezed(b"".join(raw)), _planes(np.fromiter(map(len, raw), np.int64, len(raw))), _planes(gaps), _planes(counts[mine]), *(about if owner == 0 else (None, None))))
+        at += n
+    return rows
+
+
+def _send_words(batches: Iterator[pa.RecordBatch], owners: int) -> Iterator[pa.RecordBatch]:
+    split = regex.compile(SPLIT_PATTERN).findall
+    doc_ids, number, found, ends = [], {}, array("i"), []
+    # Named by its place, so that a repeated task makes the same blocks.
+    part, n = TaskContext.get().partitionId(), 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            found.extend(number.setdefault(word, len(number)) for word in split(text.as_py() or ""))
+            doc_ids.append(doc_id)
+            ends.append(len(found))
+            if len(found) >= BLOCK_WORDS:
+                yield _record(_SENT, _split_block(f"{part}-{n}", owners, doc_ids, number, found, ends))
+                doc_ids, number, found, ends, n = [], {}, array("i"), [], n + 1
+    if doc_ids:
+        yield _record(_SENT, _split_block(f"{part}-{n}", owners, doc_ids, number, found, ends))
+
+
+class _Encoder(dict):
+    """The ids of each word as bytes, merged at its first use."""
+
+    def __init__(self, vocabulary: str) -> None:
+        self.encode = encoding(vocabulary).encode_ordinary
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self[word] = np.array(self.encode(word.decode()), "<u4").tobytes()
+        return ids
 
 
 def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -40,14 +134,51 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     The ids are those that encoding each text by itself gives.  A null or empty text has no
     ids; repeated rows are each encoded; a null doc_id stays null.
     """
-    path = vocabulary or tokenizer_file(VOCABULARY)
-
-    def words() -> Callable[[str], tuple[tuple, Iterable[str], Iterable[int]]]:
-        split = regex.compile(SPLIT_PATTERN).findall
-        return lambda text: ((), split(text), ())
+    vocabulary = vocabulary or tokenizer_file(VOCABULARY)
 
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return per_distinct_word(texts, words, [], lambda: encoding(path).encode_ordinary, _in_text_order, "doc_id long, ids binary", BLOCK_WORDS)
+    def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _Encoder(vocabulary)
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                ends = np.cumsum(_from_planes(r["word_ends"])).tolist()
+                words = zstandard.decompress(r["words"])
+                ids = [known[words[a:b]] for a, b in zip([0, *ends], ends, strict=False)]
+                sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+                rows.append((r["block"], _planes(np.frombuffer(b"".join(ids), "<u4")), _planes(sizes), r["gaps"], r["counts"], r["doc_ids"], r["doc_ends"]))
+            yield _record(_ENCODED, rows)
+
+    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(lambda batches: _send_words(batches, n), _SENT)
+    encoded = sent.repartition(n, "owner").mapInArrow(encode_words, _ENCODED)
+    return encoded.groupBy("block").applyInArrow(_reassemble, "doc_id long, ids binary")
+
+
+def _reassemble(table: pa.Table) -> pa.Table:
+    """Put the ids of a block's words in the order of the text."""
+    rows = table.to_pylist()
+    about = next(r for r in rows if r["doc_ids"] is not None)
+    ends = np.frombuffer(about["doc_ends"], "<i8")
+    doc_ids = pa.array(np.frombuffer(about["doc_ids"][: 8 * len(ends)], "<i8"), mask=np.frombuffer(about["doc_ids"][8 * len(ends) :], bool))
+    total = int(ends[-1])
+    size_at, from_at, stock, base = np.zeros(total, np.int64), np.zeros(total, np.int64), [], 0
+    for r in rows:
+        counts, gaps, sizes, ids = (_from_planes(r[c]) for c in ("counts", "gaps", "id_ends", "ids"))
+        if not len(gaps):
+            continue
+        # Gaps restart at each word: take off what the running sum had before it.
+        firsts = np.cumsum(counts) - counts
+        sums = np.cumsum(gaps)
+        places = sums - np.repeat(sums[firsts] - gaps[firsts], counts)
+        size_at[places] = np.repeat(sizes, counts)
+        from_at[places] = np.repeat(base + np.cumsum(sizes) - sizes, counts)
+        stock.append(ids.astype("<u4"))
+        base += len(ids)
+    after = np.cumsum(size_at)
+    take = np.repeat(from_at - (after - size_at), size_at) + np.arange(after[-1] if total else 0)
+    ids = (np.concatenate(stock) if stock else np.zeros(0, "<u4"))[take]
+    cuts = np.concatenate([[0], after])[np.concatenate([[0], ends])]
+    return pa.table({"doc_id": doc_ids, "ids": pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
 
 def decode(encoded: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id") -> DataFrame:
