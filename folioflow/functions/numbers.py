@@ -49,19 +49,21 @@ def read_decimal(c: Column | str) -> Column:
     return F.when(_number_chars_only(c), c.try_cast(_DECIMAL))
 
 
-# A fraction that isn't zero, in a number without exponent; and a digit that isn't zero.
-_FRACTION = r"\.[0-9]*[1-9][0-9]*\s*$"
+# Digits that no BIGINT has but that a decimal value with 18 decimals may round to a whole number:
+# 20 or more from the first to the last that isn't zero, or 19 that round up to a power of ten.
+_TOO_LONG = r"[1-9][0-9]{18,}[1-9]|[1-9][0-9.]{19,}[1-9]|9{18}[5-9]|9[9.]{18}[5-9]"
 _NOT_ZERO = "^[^eE]*[1-9]"
 
 
 def _read_integral(c: Column | str, type_name: str) -> Column:
     # Plain integer text takes the cheap direct cast; only texts with a point
     # or an exponent go through the exact decimal value.  try_cast gives null
-    # when the value does not fit the type.
+    # when the value does not fit the type.  It would skip control characters,
+    # so foreign characters are ruled out first.
     c = _col(c)
-    d = read_decimal(c)
-    exact = F.when((d % 1 == 0) & ~c.rlike(_FRACTION) & ((d != 0) | ~c.rlike(_NOT_ZERO)), d.try_cast(type_name))
-    return F.coalesce(c.try_cast(type_name), exact)
+    d = c.try_cast(_DECIMAL)
+    exact = F.when((d % 1 == 0) & ~c.rlike(_TOO_LONG) & ((d != 0) | ~c.rlike(_NOT_ZERO)), d.try_cast(type_name))
+    return F.when(_number_chars_only(c), F.coalesce(c.try_cast(type_name), exact))
 
 
 def read_int(c: Column | str) -> Column:

@@ -79,11 +79,14 @@ def select_entity(df: DataFrame, column: str, value) -> DataFrame:
 def cube_counts(rows: DataFrame, dims: list[str], value: str = "aum") -> DataFrame:
     """Counts and sums for every subset of ``dims``, with a ``level`` bit mask.
 
-    Bit i of ``level`` (1, 2, 4, ...) is set when dims[i] is rolled up.
+    Bit i of ``level`` (1, 2, 4, ...) is set when dims[i] is rolled up.  Rows are grouped to
+    the finest level first, so only its groups are copied for every subset.
     """
     level = sum((F.grouping(d).cast("int") * (1 << i) for i, d in enumerate(dims)), F.lit(0))
-    return rows.cube(*dims).agg(
-        level.alias("level"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.sum(value).alias("total_aum"),
+    finest = rows.groupBy(*dims).agg(F.count(F.lit(1)).alias("_n"), money(value).alias("_m"))
+    return (
+        finest.cube(*dims)
+        .agg(level.alias("level"), F.sum("_n").alias("n_rows"), total_money("_m").alias("_m"))
+        .withColumn("total_aum", amount("_m"))
+        .drop("_m")
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioflow.operators.cleaning import with_typing
 from folioflow.operators.enrich import broadcast_if_small, catalog_keys
-from folioflow.operators.quality import replicate, union_all
+from folioflow.operators.quality import replicate
 from folioflow.plans.curation import Curation
 from folioflow.rules import RAW_COLUMNS
 
@@ -82,35 +82,27 @@ def row_funnel(c: Curation) -> DataFrame:
 
 
 def reject_report(c: Curation) -> DataFrame:
-    """Every raw row curation removes, once, with the first rule that removed it."""
-    raw = c.raw
-    incomplete = raw.where(~c.complete_condition).withColumn("reason", F.lit("incomplete"))
-    short = raw.where(c.complete_condition & ~c.long_id_condition).withColumn("reason", F.lit("short_client_id"))
-
-    groups = c.kept.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
-    duplicates = replicate(groups.select(*RAW_COLUMNS, (F.col("_copies") - 1).alias("_extra")), "_extra").select(
-        *RAW_COLUMNS, F.lit("duplicate").alias("reason")
-    )
-
-    typed = with_typing(groups.select(*RAW_COLUMNS), c.rules)
-    bad_typing = typed.where(F.col("reason").isNotNull()).select(*RAW_COLUMNS, "reason")
+    """Every raw row curation removes, once, with the first rule that removed it.
 
-    keyed = catalog_keys(c._catalogs)
+    Raw rows are collapsed to distinct texts with their copy counts, which takes one shuffle;
+    each group then says how many of its rows go for which reason.
+    """
+    groups = c.raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    early = F.when(~c.complete_condition, F.lit("incomplete")).when(~c.long_id_condition, F.lit("short_client_id"))
+    typed = with_typing(groups.withColumn("_early", early), c.rules)
+    for counts, key in zip(_code_counts(c), ("asset_code", "risk_code", "segment_code"), strict=True):
+        typed = typed.join(broadcast_if_small(counts, c.rules.broadcast_max_rows), f"t_{key}", "left")
+    late = F.coalesce(
+        F.col("reason"),
+        F.when(F.col("_ma").isNull(), F.lit("unknown_asset"))
+        .when(F.col("_mr").isNull(), F.lit("unknown_risk"))
+        .when(F.col("_ms").isNull(), F.lit("unknown_segment")),
+    )
 
-    def keys(df: DataFrame, key: str, flag: str) -> DataFrame:
-        codes = df.select(F.col(key).alias(f"t_{key}")).where(F.col(f"t_{key}").isNotNull()).distinct()
-        return broadcast_if_small(codes.withColumn(flag, F.lit(True)), c.rules.broadcast_max_rows)
+    def removed(reason: Column, rows: Column) -> Column:
+        return F.struct(reason.alias("reason"), rows.cast("bigint").alias("_rows"))
 
-    good = typed.where(F.col("reason").isNull())
-    flagged = (
-        good.join(keys(keyed.assets, "asset_code", "_a"), "t_asset_code", "left")
-        .join(keys(keyed.risk_profiles, "risk_code", "_r"), "t_risk_code", "left")
-        .join(keys(keyed.segments, "segment_code", "_s"), "t_segment_code", "left")
-    )
-    unmatched = (
-        F.when(F.col("_a").isNull(), F.lit("unknown_asset"))
-        .when(F.col("_r").isNull(), F.lit("unknown_risk"))
-        .when(F.col("_s").isNull(), F.lit("unknown_segment"))
-    )
-    unknown = flagged.select(*RAW_COLUMNS, unmatched.alias("reason")).where(F.col("reason").isNotNull())
-    return union_all([incomplete, short, duplicates, bad_typing, unknown])
+    one_by_one = F.array(removed(F.lit("duplicate"), F.col("_copies") - 1), removed(late, F.when(late.isNotNull(), 1).otherwise(0)))
+    reasons = F.when(F.col("_early").isNotNull(), F.array(removed(F.col("_early"), F.col("_copies")))).otherwise(one_by_one)
+    counted = typed.select(*RAW_COLUMNS, F.inline(reasons)).where("_rows > 0")
+    return replicate(counted, "_rows").select(*RAW_COLUMNS, "reason")

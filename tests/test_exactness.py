@@ -23,6 +23,31 @@ def test_integers_are_read_from_all_their_digits(spark):
     assert [r.b for r in found] == [1007, None, None, 125, 12, 0, 10123456789, None]
 
 
+def test_integers_with_exponents_and_stray_characters(spark):
+    expected = {
+        "1.0000000000000000000001E3": None,
+        "1.0000000000000000000000E3": 1000,
+        "10000000000000000000000001E-19": None,
+        "1200.00E-2": 12,
+        "1250E-2": None,
+        "10000000000000000001E-19": None,
+        "9.999999999999999995E-1": None,
+        "0.0000000000000000000001E25": 1000,
+        " +0.00012e4 ": None,
+        " -0.0012e4\t": -12,
+        "0.000E-40": 0,
+        "\x011007": None,
+        "1007\x7f": None,
+        "\t1007\n": 1007,
+        "1E99999999999": None,
+        "1.E2": 100,
+        ".": None,
+        "": None,
+    }
+    rows = spark.createDataFrame([(t,) for t in expected], "t string")
+    assert {r.t: r.n for r in rows.select("t", read_int("t").alias("n")).collect()} == expected
+
+
 def test_share_is_null_when_amounts_cancel_out(spark):
     rows = spark.createDataFrame([("a", "x", 0.1), ("a", "y", 0.2), ("a", "z", -0.3), ("b", "x", 1.0)], "c string, l string, aum double")
     shares = {(r.c, r.l): r.share_pct for r in value_mix(rows, "c", "l").collect()}
