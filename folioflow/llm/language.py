@@ -20,8 +20,9 @@ from folioflow.llm.compression import LEAD, compressor
 UNKNOWN = "und"
 # Labelled documents for each language, and characters of each that go into its dictionary.
 # Many short excerpts: a document with the wrong label, or a copy of one, then weighs little.
-SAMPLE_DOCS = 1200
-EXCERPT_CHARS = 80
+# Up to 1000 documents, every task passes on only the first ones of each language.
+SAMPLE_DOCS = 1000
+EXCERPT_CHARS = 96
 LEVEL = 6
 # Bytes of text compressed at a time, so that a text is held against the dictionary and not against itself.
 PIECE_BYTES = 1024
@@ -41,12 +42,16 @@ def train(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary content by language, from columns doc_id, text and lang.
 
     A bounded sample is used: the SAMPLE_DOCS documents of each language with the least hash
-    of their doc_id.  Rows without a text or a language are left out.
+    of their doc_id.  Each gives an excerpt from a place anywhere in its text, which follows
+    from that hash, too.  Rows without a text or a language are left out.
     """
     usable = labelled.where("lang is not null and length(trim(text)) > 0")
     by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = usable.select("lang", "doc_id").withColumn("nth", F.row_number().over(by_hash)).where(F.col("nth") <= SAMPLE_DOCS)
-    texts = usable.select("doc_id", F.left("text", F.lit(4 * EXCERPT_CHARS)).alias("text")).join(F.broadcast(chosen), "doc_id")
+    # Longer than the excerpt, since only letters are kept of it.
+    length = 4 * EXCERPT_CHARS
+    place = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - length, F.lit(0)) + 1).cast("int") + 1
+    texts = usable.select("doc_id", F.substring("text", place, F.lit(length)).alias("text")).join(F.broadcast(chosen), "doc_id")
     excerpts: dict[str, list[str]] = {}
     for row in texts.orderBy("lang", "nth", "text").select("lang", "text").collect():
         excerpts.setdefault(row["lang"], []).append(letters(row["text"])[:EXCERPT_CHARS])

@@ -2,7 +2,7 @@
 
 Every word starts a suffix.  Only tree nodes at least ``window`` words deep matter, and such a
 node is the passage that its suffixes begin with, so suffixes are cut there and a node is known
-by the hash of its path.  Three steps keep the trees small:
+by the hash of its path: 96 bits, so that different passages don't meet in a huge corpus.  Three steps keep the trees small:
 
 * Most suffixes repeat nothing.  The least 8-gram of each window stands for it; equal windows
   have equal ones, so a window whose 8-gram occurs once in the corpus is left out.
@@ -18,6 +18,7 @@ make up the maximal repeats.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,10 @@ SUBTREE_SUFFIXES = 500_000
 FLUSH_SUFFIXES = 2_000_000
 # Slots (as a power of two) of the table that tells frequent 8-grams.
 _FREQUENT_BITS = 24
+# Step of the second hash of a path, of which 32 bits are kept.
+_CHECK_STEP = 0xD6E8FEB86659FD93
 
-_SENT = "subtree int, paths binary, ids binary, starts binary, ends binary"
+_SENT = "subtree int, paths binary, checks binary, ids binary, starts binary, ends binary"
 _FOUND = "part int, ids binary, starts binary, ends binary"
 _SPANS = "doc_id long, spans binary"
 
@@ -48,12 +51,24 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[: len(values) - (width - size)], values[width - size :])
 
 
-def windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All windows of a batch: path hash, anchor, text number and start; then the anchors' places.
+@dataclass
+class Windows:
+    """All windows of a batch: the two hashes of each path, its anchor, text number and start.
 
-    An anchor is the least 8-gram hash of a window.  The last array has each place of an
+    An anchor is the least 8-gram hash of a window.  ``anchor_places`` has each place of an
     anchor once, however many windows it stands for.
     """
+
+    paths: np.ndarray
+    checks: np.ndarray
+    anchors: np.ndarray
+    text: np.ndarray
+    start: np.ndarray
+    anchor_places: np.ndarray
+
+
+def windows(texts: pa.Array, width: int, with_paths: bool = True) -> Windows:
+    """The windows of ``width`` words; their paths are left empty if only anchors are wanted."""
     found = hash_words(texts)
     words = np.diff(found.bounds)
     inside = np.maximum(words - width + 1, 0)
@@ -61,7 +76,7 @@ def windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     start = np.arange(inside.sum()) - np.repeat(np.cumsum(inside) - inside, inside)
     if not len(start):
         none = np.zeros(0, np.uint64)
-        return none, none, text, start, none
+        return Windows(none, none.astype(np.uint32), none, text, start, none)
     at = found.bounds[:-1][text] + start
     grams = ngrams(found.hashes, min(ANCHOR_WORDS, width))
     span = width - min(ANCHOR_WORDS, width) + 1
@@ -71,15 +86,18 @@ def windows(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.nda
     around = np.zeros(len(grams) + span - 1, np.uint64)
     around[at + span - 1] = least[at]
     anchors = grams[_sliding(around, span, np.maximum) == grams]
-    return ngrams(found.hashes, width)[at], least[at], text, start, anchors
+    paths = checks = np.zeros(0, np.uint64)
+    if with_paths:
+        paths, checks = ngrams(found.hashes, width)[at], ngrams(found.hashes, width, _CHECK_STEP)[at]
+    return Windows(paths, checks.astype(np.uint32), least[at], text, start, anchors)
 
 
-def _later(paths: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _later(paths: np.ndarray, checks: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Row numbers of the first leaf of each node, and of all later ones."""
-    order = np.lexsort((starts, ids, paths))
-    p, i, s = paths[order], ids[order], starts[order]
+    order = np.lexsort((starts, ids, checks, paths))
+    p, c, i, s = paths[order], checks[order], ids[order], starts[order]
     again = np.zeros(len(order), bool)
-    again[1:] = p[1:] == p[:-1]
+    again[1:] = (p[1:] == p[:-1]) & (c[1:] == c[:-1])
     # A row given twice is the same place, not a later one.
     head = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
     later = again & ((i != i[head]) | (s != s[head])) if len(order) else again
@@ -119,40 +137,42 @@ def dealt_suffixes(texts: DataFrame, width: int) -> tuple[DataFrame, int]:
     # An 8-gram counts as frequent well before its windows, up to ``span`` at a place, fill a subtree.
     span = width - min(ANCHOR_WORDS, width) + 1
     levels = ((2, 28), (max(3, SUBTREE_SUFFIXES // (64 * span)), _FREQUENT_BITS))
-    frequency = key_frequency(texts.select("text"), lambda batch: windows(batch.column(0), width)[4], levels)
+    frequency = key_frequency(texts.select("text"), lambda batch: windows(batch.column(0), width, with_paths=False).anchor_places, levels)
     shared = texts.sparkSession.sparkContext.broadcast(frequency)
     # An anchor stands for several windows.
     bits = max(4, int(frequency.occurrences * (width - ANCHOR_WORDS) / 2 / SUBTREE_SUFFIXES).bit_length())
 
     def deal(held: list[tuple], n: int) -> Iterator[pa.RecordBatch]:
-        paths, homes, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
-        first, later = _later(paths, ids, starts)
+        paths, checks, homes, ids, starts = (np.concatenate(x) for x in zip(*held, strict=True))
+        first, later = _later(paths, checks, ids, starts)
         subtree = (homes[first] >> np.uint64(64 - bits)).astype(np.int64)
         first = first[np.argsort(subtree, kind="stable")]
         cuts = np.concatenate([[0], np.cumsum(np.bincount(subtree, minlength=1 << bits))])
-        rows = [(s, paths[r].tobytes(), ids[r], starts[r], None) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a for r in [first[a:b]]]
+        rows = [(s, paths[r].tobytes(), checks[r].tobytes(), ids[r], starts[r], None) for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if b > a for r in [first[a:b]]]
         # What is known to repeat needs no subtree and only passes through.
-        rows.append((-1 - n % (1 << bits), None, *_runs(ids[later], starts[later], starts[later] + width)))
+        rows.append((-1 - n % (1 << bits), None, None, *_runs(ids[later], starts[later], starts[later] + width)))
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array([r[0] for r in rows], pa.int32()),
                 pa.array([r[1] for r in rows], pa.binary()),
-                pa.array([r[2].tobytes() for r in rows], pa.binary()),
-                *(pa.array([None if r[c] is None else r[c].astype("<i4").tobytes() for r in rows], pa.binary()) for c in (3, 4)),
+                pa.array([r[2] for r in rows], pa.binary()),
+                pa.array([r[3].tobytes() for r in rows], pa.binary()),
+                *(pa.array([None if r[c] is None else r[c].astype("<i4").tobytes() for r in rows], pa.binary()) for c in (4, 5)),
             ],
-            names=["subtree", "paths", "ids", "starts", "ends"],
+            names=["subtree", "paths", "checks", "ids", "starts", "ends"],
         )
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Frequency = shared.value
         held, n = [], 0
         for batch in text_slices(batches):
-            paths, anchors, text, start, _ = windows(batch.column(1), width)
-            level = known.level(anchors)
+            found = windows(batch.column(1), width)
+            level = known.level(found.anchors)
             again = level > 0
             # Anchors are least hashes, so their own leading bits are mostly zero.
-            homes = mixed(np.where(level > 1, paths, anchors))
-            held.append((paths[again], homes[again], np.asarray(batch.column(0))[text[again]], start[again]))
+            homes = mixed(np.where(level > 1, found.paths, found.anchors))
+            ids = np.asarray(batch.column(0))[found.text[again]]
+            held.append((found.paths[again], found.checks[again], homes[again], ids, found.start[again]))
             n += len(held[-1][0])
             if n >= FLUSH_SUFFIXES:
                 yield from deal(held, n)
@@ -175,7 +195,7 @@ def repeated_spans(docs: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
     def leaves(table: pa.Table) -> pa.Table:
         ids, starts = _column(table, "ids", np.int64), _column(table, "starts", "<i4")
         if table.column("subtree")[0].as_py() >= 0:
-            _, later = _later(_column(table, "paths", np.uint64), ids, starts)
+            _, later = _later(_column(table, "paths", np.uint64), _column(table, "checks", np.uint32), ids, starts)
             ids, starts, ends = _runs(ids[later], starts[later], starts[later] + width)
         else:
             ends = _column(table, "ends", "<i4")

@@ -174,7 +174,9 @@ def report_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD, learn_from: DataFrame | None = None) -> DataFrame:
     """The documents that score below the threshold; columns as given.
 
-    ``learn_from`` holds the labelled texts if they aren't in ``docs``.
+    ``learn_from`` holds the labelled texts if they aren't in ``docs``.  Null and blank texts
+    stay whatever the calibration makes of their length, and repeated rows are judged alike.
     """
     model = train(docs if learn_from is None else learn_from, labels)
-    return score(docs, model, "_toxicity").where(F.col("_toxicity") < threshold).select(*docs.columns)
+    blank = ~F.coalesce(F.col("text"), F.lit("")).rlike(r"\S")
+    return score(docs, model, "_toxicity").where(blank | (F.col("_toxicity") < threshold)).select(*docs.columns)

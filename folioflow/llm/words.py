@@ -111,8 +111,11 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: n
     return mixed(sums + sizes.astype(np.uint64))
 
 
-def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
-    """Hash of the n words from each position on; positions without n words are left out."""
+def ngrams(hashes: np.ndarray, n: int, step: int = _STEP) -> np.ndarray:
+    """Hash of the n words from each position on; positions without n words are left out.
+
+    Another odd ``step`` gives an independent hash.
+    """
     if len(hashes) < n:
         return np.zeros(0, np.uint64)
     # Doubling: a run of 2k words is two runs of k words, the second weighted by step**k.
@@ -122,12 +125,12 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
             if total is None:
                 total = run
             else:
-                weight = np.uint64(pow(_STEP, done, 1 << 64))
+                weight = np.uint64(pow(step, done, 1 << 64))
                 width = min(len(total), len(run) - done)
                 total = total[:width] + run[done : done + width] * weight
             done += size
         if done == n:
             return mixed(total[: len(hashes) - n + 1])
-        weight = np.uint64(pow(_STEP, size, 1 << 64))
+        weight = np.uint64(pow(step, size, 1 << 64))
         run = run[:-size] + run[size:] * weight
         size *= 2
