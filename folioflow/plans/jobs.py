@@ -91,9 +91,9 @@ def row_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return audits.row_funnel(curation(spark, folder))
 
 
-def reject_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Write and return every raw row curation removes, with the first rule that removed it."""
-    run = new_run_dir(spark, "rejects")
+def reject_report(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Write (replacing what is there) and return every raw row curation removes, with the first rule that removed it."""
+    run = target or new_run_dir(spark, "rejects")
     write_table(audits.reject_report(curation(spark, folder)), f"{run}/rejects")
     return read_table(spark, f"{run}/rejects", schemas.QUARANTINE)
 
@@ -150,15 +150,18 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, raw_path: str, quarantin
     return read_table(spark, raw_path, schemas.INGESTED_LINES)
 
 
-def ingest_holding_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered CSV lines to the raw holdings text table."""
-    run = new_run_dir(spark, "ingest")
+def ingest_holding_files(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Delivered CSV lines to the raw holdings text table, which a rerun replaces."""
+    run = target or new_run_dir(spark, "ingest")
     return ingest_lines(spark, read_holding_lines(spark, folder), f"{run}/raw_holdings", f"{run}/long_lines")
 
 
-def files_to_holdings(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole job: ingest delivered lines, store the raw table, curate and store holdings."""
-    run = new_run_dir(spark, "files")
+def files_to_holdings(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Whole job: ingest delivered lines, store the raw table, curate and store holdings.
+
+    A rerun replaces the raw table and those snapshot dates of the holdings that the lines hold.
+    """
+    run = target or new_run_dir(spark, "files")
     raw = ingest_lines(spark, read_holding_lines(spark, folder), f"{run}/raw_holdings", f"{run}/long_lines")
     c = Curation(raw.select(*schemas.RAW_HOLDINGS.fieldNames()), read_catalogs(spark, folder), on_error="drop")
     store_curation(c, f"{run}/holdings", f"{run}/quarantine")

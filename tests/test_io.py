@@ -119,7 +119,8 @@ def test_export_replaces_folder(spark, tmp_path):
 
 def test_jobs_run_twice_into_the_same_target_store_the_same_rows(spark, tmp_path):
     folder = data_dir("sf0.001")
-    for job in (jobs.curate_holdings, jobs.curate_holdings_for_dates, jobs.client_profile_history, jobs.upsert_client_dimension, jobs.dashboard_feed):
+    stored = [jobs.curate_holdings, jobs.curate_holdings_for_dates, jobs.client_profile_history, jobs.upsert_client_dimension, jobs.dashboard_feed]
+    for job in (*stored, jobs.reject_report, jobs.ingest_holding_files, jobs.files_to_holdings):
         first, second = (sorted(map(str, job(spark, folder, target=str(tmp_path / job.__name__)).collect())) for _ in range(2))
         assert first and first == second, job.__name__
 
