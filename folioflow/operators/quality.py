@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioflow.functions import is_decimal_text, normalize_label, read_plain_int
+from folioflow.operators.enrich import broadcast_if_small
 from folioflow.rules import RAW_COLUMNS
 from folioflow.sources.tables import Catalogs
 
@@ -88,6 +89,24 @@ def label_variants(holdings: DataFrame, column: str = "asset_class") -> DataFram
     return normal.select("normalized", column, "n_rows", spellings.alias("_k")).where(F.col("_k") >= 2).drop("_k")
 
 
+def standard_labels(holdings: DataFrame, column: str = "asset_class") -> DataFrame:
+    """Every stored spelling of a label (``stored``) with the one that should replace it (``standard``).
+
+    That is the commonest spelling of those with the same normalized form, on a tie the first by code points.
+    """
+    labels = holdings.groupBy(F.col(column).alias("stored")).agg(F.count(F.lit(1)).alias("n_rows"))
+    normal = labels.select(normalize_label(F.col("stored")).alias("normalized"), "stored", "n_rows")
+    commonest = Window.partitionBy("normalized").orderBy(F.desc("n_rows"), "stored")
+    return normal.select("normalized", "stored", "n_rows", F.first("stored").over(commonest).alias("standard"))
+
+
+def with_standard_labels(holdings: DataFrame, labels: DataFrame, column: str = "asset_class", max_broadcast: int = 100_000) -> DataFrame:
+    """``holdings`` with each label replaced as ``labels`` (from :func:`standard_labels`) says."""
+    changed = labels.where("stored != standard").select(F.col("stored").alias(column), "standard")
+    joined = holdings.join(broadcast_if_small(changed, max_broadcast), column, "left")
+    return joined.withColumn(column, F.coalesce("standard", column)).select(*holdings.columns)
+
+
 def label_conflicts(holdings: DataFrame, item: str = "asset", label: str = "asset_class") -> DataFrame:
     """(item, label) pairs of items that carry two or more distinct labels, with row counts."""
     pairs = holdings.where(F.col(item).isNotNull()).groupBy(item, label).agg(F.count(F.lit(1)).alias("n_rows"))

@@ -18,7 +18,7 @@ from folioflow import schemas
 from folioflow.plans import audits, reports
 from folioflow.plans.curation import Curation
 from folioflow.plans.tables import upsert_clients
-from folioflow.operators import affinity, changes, quality
+from folioflow.operators import affinity, changes, quality, risk
 from folioflow.session import new_run_dir
 from folioflow.sources import files, lines as line_parsing
 from folioflow.sources.sinks import read_holdings, read_partitioned, read_table, write_holdings, write_partitioned, write_table
@@ -457,8 +457,35 @@ def asset_recommendations(spark, folder, k=5):
     return affinity.asset_recommendations(curation(spark, folder).holdings, k)
 
 
+def asset_monthly_returns(spark, folder):
+    """Each asset's return in every month, estimated from positions held throughout it."""
+    return risk.asset_monthly_returns(curation(spark, folder).holdings)
+
+
+def suspicious_position_values(spark, folder, factor=10):
+    """Position values that break with the position's own past, such as a misplaced decimal point."""
+    return risk.suspicious_values(curation(spark, folder).holdings, factor)
+
+
 # -- jobs that store tables ------------------------------------------------
 
+def client_value_at_risk(spark, folder, target=None):
+    """Store each asset's monthly returns (replaced); return what each latest portfolio would lose in a bad month."""
+    path = f"{target or new_run_dir(spark, 'risk')}/asset_monthly_returns"
+    write_table(asset_monthly_returns(spark, folder), path)
+    return risk.value_at_risk(_latest_rows(spark, folder)[0], read_table(spark, path))
+
+
+def standardize_asset_classes(spark, folder, target=None):
+    """Store the holdings with one spelling for each asset class, and the table of spellings; both are replaced."""
+    run = target or new_run_dir(spark, "classes")
+    stored = curate_holdings(spark, folder)
+    write_table(quality.standard_labels(stored), f"{run}/asset_class_spellings")
+    labels = read_table(spark, f"{run}/asset_class_spellings")
+    write_holdings(quality.with_standard_labels(stored, labels), f"{run}/holdings", replace="all")
+    return read_holdings(spark, f"{run}/holdings")
+
+
 def reconcile_history_with_files(spark, folder):
     """Store every position of the history and of the delivered files by status; return counts per date."""
     path = f"{new_run_dir(spark, 'reconcile')}/positions"

@@ -442,6 +442,58 @@ SELECT client_id, risk_profile, segment, snapshot_date AS last_seen FROM (
   SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY snapshot_date DESC) AS rn FROM days
 ) WHERE rn = 1
 """)
+# Returns of assets: month ends, positions worth something at both, and their median growth.
+_RETURNS_CTES = """
+WITH dates AS (SELECT year, month, snapshot_date, count(DISTINCT client_id) AS n FROM H GROUP BY ALL),
+ends AS (
+  SELECT year, month, snapshot_date AS closing, lag(snapshot_date) OVER (ORDER BY year, month) AS previous
+  FROM (SELECT * FROM dates QUALIFY row_number() OVER (PARTITION BY year, month ORDER BY n DESC, snapshot_date DESC) = 1)
+),
+positions AS (
+  SELECT client_id, asset, snapshot_date, CAST(sum(CAST(aum AS DECIMAL(38, 10))) AS DOUBLE) AS v
+  FROM H WHERE asset IS NOT NULL GROUP BY ALL
+),
+R AS (
+  SELECT e.year, e.month, c.asset, count(*) AS n_positions, 100 * (median(c.v / p.v) - 1) AS return_pct
+  FROM ends e JOIN positions c ON c.snapshot_date = e.closing
+  JOIN positions p ON p.snapshot_date = e.previous AND p.client_id = c.client_id AND p.asset = c.asset
+  WHERE c.v > 0 AND p.v > 0 GROUP BY ALL
+)"""
+ASSET_MONTHLY_RETURNS_SQL = _with(_RETURNS_CTES + "SELECT * FROM R")
+CLIENT_VALUE_AT_RISK_SQL = _with(_RETURNS_CTES + """,
+months AS (SELECT DISTINCT year, month FROM R),
+replayed AS (
+  SELECT s.client_id, m.year, m.month, sum(s.aum * coalesce(r.return_pct, 0) / 100) AS change
+  FROM S s CROSS JOIN months m LEFT JOIN R r ON r.year = m.year AND r.month = m.month AND r.asset = s.asset
+  WHERE s.asset IS NOT NULL GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY change) AS k FROM replayed),
+n AS (SELECT CAST(count(*) AS INTEGER) AS n_months FROM months)
+SELECT t.client_id, t.total_aum, n.n_months,
+  (SELECT greatest(0, -change) FROM ranked r WHERE r.client_id = t.client_id AND k = ceil(n.n_months * 5 / 100.0)),
+  (SELECT greatest(0, -change) FROM ranked r WHERE r.client_id = t.client_id AND k = 1)
+FROM (SELECT client_id, sum(aum) AS total_aum FROM S WHERE asset IS NOT NULL GROUP BY 1) t, n
+""")
+SUSPICIOUS_POSITION_VALUES_SQL = _with("""
+WITH v AS (
+  SELECT client_id, asset, snapshot_date, CAST(sum(CAST(aum AS DECIMAL(38, 10))) AS DOUBLE) AS total_aum FROM H GROUP BY ALL
+),
+judged AS (
+  SELECT *, median(total_aum) OVER earlier AS usual_aum, count(*) OVER earlier AS n FROM v
+  WINDOW earlier AS (PARTITION BY client_id, asset ORDER BY snapshot_date ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING)
+)
+SELECT client_id, asset, snapshot_date, total_aum, usual_aum FROM judged
+WHERE n >= 3 AND usual_aum <> 0 AND NOT total_aum / usual_aum BETWEEN 0.1 AND 10
+""")
+STANDARD_ASSET_CLASSES_SQL = _with("""
+WITH labels AS (
+  SELECT asset_class, count(*) AS n,
+    regexp_replace(trim(lower(nfc_normalize(asset_class)), ' \t\n\r'), '\\s+', ' ', 'g') AS normalized
+  FROM H GROUP BY 1
+),
+standard AS (SELECT asset_class, first(asset_class) OVER (PARTITION BY normalized ORDER BY n DESC, asset_class) AS label FROM labels)
+SELECT H.* REPLACE (label AS asset_class) FROM H JOIN standard USING (asset_class)
+""")
 PORTFOLIO_DRIFT_SQL = _with("""
 WITH L AS (SELECT max(snapshot_date) AS l FROM H),
 firsts AS (SELECT client_id, min(snapshot_date) AS f FROM H GROUP BY 1),
@@ -527,4 +579,8 @@ ORACLES: dict[str, str] = {
     "asset_class_conflicts": ASSET_CLASS_CONFLICTS_SQL,
     "client_profile_history": CLIENT_PROFILE_HISTORY_SQL,
     "upsert_client_dimension": CLIENT_DIMENSION_SQL,
+    "asset_monthly_returns": ASSET_MONTHLY_RETURNS_SQL,
+    "client_value_at_risk": CLIENT_VALUE_AT_RISK_SQL,
+    "suspicious_position_values": SUSPICIOUS_POSITION_VALUES_SQL,
+    "standardize_asset_classes": STANDARD_ASSET_CLASSES_SQL,
 }
