@@ -5,7 +5,8 @@ its paragraphs' vectors, modulo a power of two.  So the order of paragraphs does
 a paragraph is put in or taken out by adding or subtracting its vector, without the text.
 Documents with common paragraphs have correlated sums, which gives a likeness, too.
 
-Lines are cut at sentence ends, so that a small edit changes a small part of the vector.
+Lines are cut at sentence ends, so that a small edit changes a small part of the vector.  What is
+still long is cut further where its own words say so: pieces after an edit are then the same as before.
 """
 
 from __future__ import annotations
@@ -16,6 +17,10 @@ from pyspark.sql import functions as F
 from folioflow.llm.shared import in_order, offsets
 
 PARAGRAPH_END = r"[\r\n]+|(?<=[.!?])\s+"
+# Paragraphs longer than this are cut into pieces, each up to a blank after a vowel or to a
+# full-width comma or stop; text that has neither is cut at this length.
+LONG_PARAGRAPH = 96
+PIECE = rf"(?s).{{24,{LONG_PARAGRAPH - 2}}}?(?:[aeiou]\s|[、，。！？])|.{{1,{LONG_PARAGRAPH}}}"
 
 # A long holds three sums of 21 bits (the last of 20), and sums are taken modulo 2**62.
 _WIDTH = 21
@@ -25,8 +30,10 @@ _SEEDS = (0, 1)
 
 
 def paragraphs(text: Column) -> Column:
-    """The non-empty paragraphs of a text; none for null."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    """The non-empty paragraphs of a text, long ones in pieces; none for null."""
+    whole = F.filter(F.split(F.coalesce(text, F.lit("")), PARAGRAPH_END), lambda p: p != "")
+    pieces = F.transform(whole, lambda p: F.when(F.length(p) > LONG_PARAGRAPH, F.regexp_extract_all(p, F.lit(PIECE), F.lit(0))).otherwise(F.array(p)))
+    return F.flatten(pieces)
 
 
 def paragraph_hashes(text: Column) -> Column:
