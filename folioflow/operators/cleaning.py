@@ -6,6 +6,7 @@ the null filter reaches the Parquet scan as pushed ``IsNotNull`` filters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -118,6 +119,26 @@ def type_rows(df: DataFrame, rules: CurationRules, keep: tuple[str, ...] = ()) -
     return parsed.select(*[v.alias(k) for k, v in typed_values(rules).items()], *keep)
 
 
+def type_valid_rows(df: DataFrame, rules: CurationRules, on_error: str) -> DataFrame:
+    """The typed, recoded columns of the rows that type; with on_error='fail' the first failing row aborts the job.
+
+    Dropping rows takes no reason: one without a value in a number column, or without a date, fails.
+    """
+    if on_error != "drop":
+        return type_rows(enforce_typing(df, rules, on_error), rules)
+    parsed = with_parsed_numbers(df).where(all_present([name for _, name, _ in _PARSED]))
+    return parsed.select(*[v.alias(k) for k, v in typed_values(rules).items()]).where(F.col("snapshot_date").isNotNull())
+
+
+def each_text_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``df`` with rows that are equal in ``columns`` in one partition, ready to be grouped by them.
+
+    Grouping alone would first collect the distinct rows of each input file part in memory.
+    Wide text compresses so well in Parquet that a part may hold tens of millions of rows.
+    """
+    return df.repartition(*columns)
+
+
 def typing_reason_rows(df: DataFrame, rules: CurationRules) -> DataFrame:
     """Raw rows with a ``reason`` column (null when the row types)."""
     return with_typing(df, rules).select(*df.columns, "reason")

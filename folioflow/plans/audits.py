@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.operators.cleaning import with_typing
+from folioflow.operators.cleaning import each_text_together, with_typing
 from folioflow.operators.enrich import broadcast_if_small, catalog_keys
 from folioflow.operators.quality import replicate
 from folioflow.plans.curation import Curation
@@ -44,7 +44,7 @@ def row_funnel(c: Curation) -> DataFrame:
     stage count follows from the groups: filters weight groups by copies, the
     joins by the number of catalog rows each code matches.
     """
-    groups = c.raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = each_text_together(c.raw, RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     flagged = groups.select(
         "*",
         c.complete_condition.alias("_complete"),
@@ -87,7 +87,7 @@ def reject_report(c: Curation) -> DataFrame:
     Raw rows are collapsed to distinct texts with their copy counts, which takes one shuffle;
     each group then says how many of its rows go for which reason.
     """
-    groups = c.raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    groups = each_text_together(c.raw, RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
     early = F.when(~c.complete_condition, F.lit("incomplete")).when(~c.long_id_condition, F.lit("short_client_id"))
     typed = with_typing(groups.withColumn("_early", early), c.rules)
     for counts, key in zip(_code_counts(c), ("asset_code", "risk_code", "segment_code"), strict=True):

@@ -8,9 +8,9 @@ Stages, in order:
    abort the job with ``on_error='fail'``);
 4. inner-join the asset, risk-profile and segment catalogs.
 
-Typing is a per-row function of the text, so the typing check runs before the
-deduplication: the shuffle then carries only rows that will be kept, and the
-quarantine of failing rows is a separate cheap pass.
+The shuffle comes first, so that typing, the costliest step, reads each distinct
+row once and runs in as many tasks as the shuffle has partitions, however few
+parts the input files have.  The quarantine of failing rows is a separate pass.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 
 from folioflow.operators.cleaning import (
     all_present,
+    each_text_together,
     enforce_typing,
     long_enough,
     type_rows,
+    type_valid_rows,
     typing_reason_rows,
 )
 from folioflow.functions import read_int, valid_date
@@ -85,7 +87,7 @@ class Curation:
     @property
     def distinct_raw(self) -> DataFrame:
         """One row per distinct eleven-text combination among kept rows."""
-        return self.kept.distinct()
+        return each_text_together(self.kept, RAW_COLUMNS).distinct()
 
     # -- stage 3 -----------------------------------------------------------
     @property
@@ -102,7 +104,7 @@ class Curation:
     @property
     def typed(self) -> DataFrame:
         """Distinct typed, recoded rows before the catalog joins."""
-        return type_rows(self.typable.distinct(), self.rules)
+        return type_valid_rows(self.distinct_raw, self.rules, self.on_error)
 
     def arrivals(self, delivered: DataFrame) -> DataFrame:
         """The curated holdings of delivered rows (raw columns and ``arrived_at``), with ``arrived_on``.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fixture_rows import HAND_ROWS, catalogs, raw_frame
 from folioflow.plans import audits, reports
 from folioflow.plans.curation import Curation
+from folioflow.rules import RAW_COLUMNS
 
 
 def curation(spark, rows=None, on_error="drop", **cat):
@@ -168,3 +169,17 @@ def test_duplicates_spread_over_tasks(spark):
         assert out.where(F.col("k") == "a").select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_equal_texts_meet_before_they_are_grouped(spark, capsys):
+    curation(spark).distinct_raw.explain()
+    plan = capsys.readouterr().out
+    # Plans read upwards: nothing is grouped below the shuffle, where a task reads a whole part of a file.
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange"):]
+
+
+def test_reject_report_groups_equal_texts_after_the_shuffle(spark, monkeypatch):
+    together = []
+    monkeypatch.setattr(audits, "each_text_together", lambda df, columns: together.append(tuple(columns)) or df.repartition(*columns))
+    audits.reject_report(curation(spark)).collect()
+    assert together == [RAW_COLUMNS]
