@@ -7,23 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.session import new_run_dir
+from folioflow.sources.sinks import stored
 
 # Parts into which the rows of one key are dealt in a lookup.
 SALTS = 32
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
-
-    This cuts the lineage: rows computed once stay as they are when executors are lost.
-    """
-    spark = df.sparkSession
-    path = new_run_dir(spark, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], salt_by: Column, how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table``, which has one row for each value of ``on``, null-safe keys excluded.
 

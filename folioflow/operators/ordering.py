@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folioflow.session import ensure_checkpoint_dir
+from folioflow.sources.sinks import stored
 
 
 def spread_order(df: DataFrame, order: list[Column]) -> DataFrame:
@@ -24,20 +24,24 @@ def spread_order(df: DataFrame, order: list[Column]) -> DataFrame:
     return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
 
 
-def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:
+def with_position(df: DataFrame, order: list[Column], name: str = "seq", drop: tuple[str, ...] = ()) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the given order.
 
-    The sorted data is cut from its lineage with ``checkpoint()`` so that the
-    counting pass and the numbering pass see identical partitions, also when
-    executors are lost and tasks rerun.
+    A sort evaluates ``order`` at every comparison, so keys that take work to compute belong
+    into columns of ``df``; those in ``drop`` are left out of the result.
+
+    The sorted data is stored so that the counting pass and the numbering pass see
+    identical partitions, also when executors are lost and tasks rerun.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    ordered = spread_order(df, order)
-    tagged = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mid"),
-    ).checkpoint(eager=True)
+    columns = [c for c in df.columns if c not in drop]
+    tagged = stored(
+        spread_order(df, order).select(
+            *columns,
+            F.spark_partition_id().alias("_part"),
+            F.monotonically_increasing_id().alias("_mid"),
+        ),
+        "ordered",
+    )
     counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     # One row per partition: bounded by the partition count, so a broadcast is safe.
     offsets = counts.select(
@@ -47,7 +51,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "seq") -> Data
     )
     numbered = tagged.join(F.broadcast(offsets), "_part").select(
         (F.coalesce(F.col("_before"), F.lit(0)) + (F.col("_mid") - F.col("_first")) + 1).alias(name),
-        *df.columns,
+        *columns,
     )
     return numbered
 

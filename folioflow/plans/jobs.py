@@ -137,8 +137,9 @@ def ordered_raw_history(spark: SparkSession, folder: str) -> DataFrame:
     raw = read_raw_holdings(spark, folder)
     # The double orders numbers of any size, the decimal those that are equal as doubles.
     columns = ("ingestion_year", "ingestion_month", "ingestion_day", "client_id")
-    keys = [read(c).asc_nulls_last() for c in columns for read in (read_double, read_decimal)]
-    return with_position(raw, keys, "seq").select("seq", *schemas.RAW_HOLDINGS.fieldNames())
+    keys = {f"_{read.__name__}_{c}": read(c) for c in columns for read in (read_double, read_decimal)}
+    ordered = with_position(raw.withColumns(keys), [F.col(k).asc_nulls_last() for k in keys], "seq", drop=tuple(keys))
+    return ordered.select("seq", *schemas.RAW_HOLDINGS.fieldNames())
 
 
 # -- delivered files -------------------------------------------------------

@@ -121,3 +121,10 @@ def test_a_stray_quote_leaves_other_fields_apart(spark):
     rows = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, line string")
     found = [r[0] for r in rows.orderBy("i").select(split_fields(F.col("line"))).collect()]
     assert found == [["a", 'b "x', "c"], ["p,q", "r"], ['p "q", s', None], [None, None, None], ['"open', "b"]]
+
+
+def test_computed_sort_keys_are_left_out_of_the_numbered_rows(spark):
+    rows = spark.createDataFrame([(str(i * 7 % 50),) for i in range(50)], "text string")
+    numbered = with_position(rows.withColumn("_key", F.col("text").cast("int")), [F.col("_key")], drop=("_key",))
+    assert numbered.columns == ["seq", "text"]
+    assert [r.text for r in numbered.orderBy("seq").collect()] == [str(i) for i in range(50)]
