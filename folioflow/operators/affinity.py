@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from folioflow.operators.ordering import with_position
 from folioflow.session import ensure_checkpoint_dir
+from folioflow.sources.sinks import stored
 
 # Assets of one client that are paired in one task.
 _PAIRED_AT_ONCE = 500
@@ -47,7 +48,8 @@ def asset_recommendations(holdings: DataFrame, k: int = 5, rank: int = 16, seed:
     """
     spark = holdings.sparkSession
     ensure_checkpoint_dir(spark)
-    held = holdings.where(F.col("asset").isNotNull()).groupBy("client_id", "asset").agg(F.count_distinct("snapshot_date").alias("_dates"))
+    dates = holdings.where(F.col("asset").isNotNull()).groupBy("client_id", "asset").agg(F.count_distinct("snapshot_date").alias("_dates"))
+    held = stored(dates, "held-assets")  # read by the numbering of clients and of assets, and by the fit
     # Factorisation needs small integers in place of ids and names.
     clients = with_position(held.select("client_id").distinct(), [F.col("client_id")], "user")
     assets = with_position(held.select("asset").distinct(), [F.col("asset")], "item")

@@ -8,6 +8,18 @@ import math
 TABLES = ("raw_holdings", "holding_lines", "assets", "risk_profiles", "segments")
 
 
+def counting_reads(df):
+    """``df``, and an accumulator of how many of its rows were computed so far."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), read
+
+
 def duckdb_views(folder: str):
     import duckdb
 

@@ -5,6 +5,7 @@ import itertools
 import random
 from collections import Counter, defaultdict
 
+from compare import counting_reads
 from folioflow import schemas
 from folioflow.operators import affinity
 
@@ -45,3 +46,9 @@ def test_hidden_holdings_are_found_more_often_than_by_popularity(spark):
     plain = {c: [a for a in common if a not in known[c]][:4] for c in known}
     recall = {name: sum(hidden[c] in found[c] for c in hidden) / len(hidden) for name, found in (("learned", offers), ("plain", plain))}
     assert recall["learned"] > 1.5 * recall["plain"], recall
+
+
+def test_recommendations_compute_the_holdings_once(spark):
+    counted, read = counting_reads(held(spark, [(c, f"A{(c + i) % 5}") for c in range(10) for i in range(2)]))
+    assert affinity.asset_recommendations(counted, k=1).count() == 10
+    assert read.value == 20
