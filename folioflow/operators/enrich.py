@@ -34,11 +34,9 @@ def catalog_keys(catalogs: Catalogs) -> Catalogs:
 
 def prepared_catalogs(catalogs: Catalogs, max_rows: int) -> Catalogs:
     keyed = catalog_keys(catalogs)
-    return Catalogs(
-        assets=broadcast_if_small(keyed.assets, max_rows),
-        risk_profiles=broadcast_if_small(keyed.risk_profiles, max_rows),
-        segments=broadcast_if_small(keyed.segments, max_rows),
-    )
+    tables = (keyed.assets, keyed.risk_profiles, keyed.segments)
+    prepared = [broadcast_if_small(t, max_rows) for t in tables]
+    return Catalogs(*prepared, broadcast=all(p is not t for p, t in zip(prepared, tables, strict=True)))
 
 
 def enrich(typed: DataFrame, catalogs: Catalogs) -> DataFrame:

@@ -9,8 +9,9 @@ Stages, in order:
 4. inner-join the asset, risk-profile and segment catalogs.
 
 The shuffle comes first, so that typing, the costliest step, reads each distinct
-row once and runs in as many tasks as the shuffle has partitions, however few
-parts the input files have.  The quarantine of failing rows is a separate pass.
+row once and runs in as many tasks as the rows need, however few parts the input
+files have.  It puts rows in ranges of their date texts, so holdings can be stored
+by snapshot date without another shuffle.  The quarantine of failing rows is a separate pass.
 """
 
 from __future__ import annotations
@@ -87,7 +88,7 @@ class Curation:
     @property
     def distinct_raw(self) -> DataFrame:
         """One row per distinct eleven-text combination among kept rows."""
-        return each_text_together(self.kept, RAW_COLUMNS).distinct()
+        return each_text_together(self.kept, RAW_COLUMNS, within=self.raw).distinct()
 
     # -- stage 3 -----------------------------------------------------------
     @property
@@ -122,6 +123,14 @@ class Curation:
         """The curated holdings, one row per joined result, columns in table order."""
         return enrich(self.typed, self.catalogs).select(*HOLDINGS_COLUMNS)
 
+    @property
+    def holdings_by_date(self) -> DataFrame:
+        """The curated holdings with each snapshot date in few partitions, ready to be stored by date.
+
+        Removing duplicates leaves them so, unless a catalog is too large to be broadcast.
+        """
+        return self.holdings if self.catalogs.broadcast else self.holdings.hint("rebalance", "snapshot_date")
+
     # -- single dates --------------------------------------------------------
     @cached_property
     def _date_texts(self) -> DataFrame:

@@ -45,7 +45,7 @@ def _latest_rows(spark: SparkSession, folder: str):
 
 def store_curation(c: Curation, holdings_path: str, quarantine_path: str, replace: str = "partitions") -> None:
     """Write the curated holdings by snapshot date and the rows that failed typing."""
-    write_holdings(c.holdings, holdings_path, replace)
+    write_holdings(c.holdings_by_date, holdings_path, replace, balanced=True)
     if c.on_error == "drop":
         write_table(c.quarantine, quarantine_path, "overwrite")
 
@@ -61,7 +61,7 @@ def curate_holdings(spark: SparkSession, folder: str, on_error: str = "drop", ta
 def merge_batch(spark: SparkSession, raw_batch: DataFrame, catalogs: Catalogs, holdings_path: str) -> DataFrame:
     """Curate a raw batch and replace, in the stored table, exactly the dates it brings."""
     c = Curation(raw_batch, catalogs, on_error="drop")
-    write_holdings(c.holdings, holdings_path, replace="partitions")
+    write_holdings(c.holdings_by_date, holdings_path, replace="partitions", balanced=True)
     return read_holdings(spark, holdings_path)
 
 

@@ -24,13 +24,13 @@ def _balanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
-def write_partitioned(df: DataFrame, path: str, column: str, replace: str = "partitions") -> None:
-    """Write df partitioned by ``column``.
+def write_partitioned(df: DataFrame, path: str, column: str, replace: str = "partitions", balanced: bool = False) -> None:
+    """Write df partitioned by ``column``; ``balanced`` if each of its values is in few partitions of df already.
 
     ``replace='partitions'`` overwrites only the partition values present in
     df; ``'all'`` replaces the whole folder; ``'none'`` appends.
     """
-    writer = _balanced(df, column).write.partitionBy(column).format("parquet")
+    writer = (df if balanced else _balanced(df, column)).write.partitionBy(column).format("parquet")
     if replace == "partitions":
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(path)
     elif replace == "all":
@@ -41,9 +41,9 @@ def write_partitioned(df: DataFrame, path: str, column: str, replace: str = "par
         raise ValueError(f"replace must be 'partitions', 'all' or 'none', not {replace!r}")
 
 
-def write_holdings(holdings: DataFrame, path: str, replace: str = "partitions") -> None:
+def write_holdings(holdings: DataFrame, path: str, replace: str = "partitions", balanced: bool = False) -> None:
     """Store curated holdings partitioned by snapshot_date."""
-    write_partitioned(holdings.select(*HOLDINGS_COLUMNS), path, "snapshot_date", replace)
+    write_partitioned(holdings.select(*HOLDINGS_COLUMNS), path, "snapshot_date", replace, balanced)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

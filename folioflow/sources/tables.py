@@ -25,11 +25,12 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Catalogs:
-    """The three code catalogs curation joins to."""
+    """The three code catalogs curation joins to; ``broadcast`` tells that joins with all of them need no shuffle."""
 
     assets: DataFrame
     risk_profiles: DataFrame
     segments: DataFrame
+    broadcast: bool = False
 
 
 @dataclass(frozen=True)

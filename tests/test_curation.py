@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture_rows import HAND_ROWS, catalogs, raw_frame
+from folioflow.operators import cleaning
 from folioflow.plans import audits, reports
 from folioflow.plans.curation import Curation
-from folioflow.rules import RAW_COLUMNS
+from folioflow.rules import RAW_COLUMNS, CurationRules
 
 
 def curation(spark, rows=None, on_error="drop", **cat):
@@ -183,3 +184,25 @@ def test_reject_report_groups_equal_texts_after_the_shuffle(spark, monkeypatch):
     monkeypatch.setattr(audits, "each_text_together", lambda df, columns: together.append(tuple(columns)) or df.repartition(*columns))
     audits.reject_report(curation(spark)).collect()
     assert together == [RAW_COLUMNS]
+
+
+def test_tasks_that_group_rows_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_A_TASK", 10)
+    rows = [(*HAND_ROWS[0][:6], str(i % 300), *HAND_ROWS[0][7:]) for i in range(600)]
+    distinct = curation(spark, rows).distinct_raw
+    sizes = [r["count"] for r in distinct.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 300 and len(sizes) > 30 and max(sizes) < 50
+
+
+def test_holdings_are_stored_by_date_after_one_shuffle(spark, capsys, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_A_TASK", 10)
+    curation(spark).holdings_by_date.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") - plan.count("BroadcastExchange") == 1 and "rangepartitioning" in plan
+
+
+def test_holdings_of_large_catalogs_are_brought_together_by_date(spark, capsys):
+    c = Curation(raw_frame(spark), catalogs(spark), rules=CurationRules(broadcast_max_rows=1))
+    c.holdings_by_date.explain()
+    assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
+    assert c.holdings_by_date.count() == 10
