@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioflow import schemas
 from folioflow.plans.curation import Curation
-from folioflow.rules import HOLDINGS_COLUMNS
 from folioflow.sources import files
 from folioflow.sources.tables import Catalogs
 
@@ -47,7 +46,7 @@ class StoredTables:
 
 
 def _replace(df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
-    df.write.mode("overwrite").format("parquet").saveAsTable(table, partitionBy=list(partition_by) or None)
+    df.write.mode("overwrite").format("parquet").option("compression", "zstd").saveAsTable(table, partitionBy=list(partition_by) or None)
 
 
 def load_exports(spark: SparkSession, exports: ExportFiles, tables: StoredTables) -> DataFrame:
@@ -69,5 +68,5 @@ def load_exports(spark: SparkSession, exports: ExportFiles, tables: StoredTables
     catalogs = Catalogs(*(spark.table(t) for t in (tables.assets, tables.risk_profiles, tables.segments)))
     curation = Curation(spark.table(tables.history), catalogs, on_error="drop")
     _replace(curation.quarantine, tables.rejected_rows)
-    _replace(curation.holdings.select(*HOLDINGS_COLUMNS).hint("rebalance", "snapshot_date"), tables.holdings, ("snapshot_date",))
+    _replace(curation.holdings_by_date, tables.holdings, ("snapshot_date",))
     return spark.table(tables.holdings).select(*schemas.HOLDINGS.fieldNames())
