@@ -61,9 +61,13 @@ def _read_integral(c: Column | str, type_name: str) -> Column:
     # when the value does not fit the type.  It would skip control characters,
     # so foreign characters are ruled out first.
     c = _col(c)
-    d = c.try_cast(_DECIMAL)
-    exact = F.when((d % 1 == 0) & ~c.rlike(_TOO_LONG) & ((d != 0) | ~c.rlike(_NOT_ZERO)), d.try_cast(type_name))
-    return F.when(_number_chars_only(c), F.coalesce(c.try_cast(type_name), exact))
+
+    def exact(text: Column) -> Column:
+        d = text.try_cast(_DECIMAL)
+        return F.when((d % 1 == 0) & ~text.rlike(_TOO_LONG) & ((d != 0) | ~text.rlike(_NOT_ZERO)), d.try_cast(type_name))
+
+    # As a function over an array, the long rule for rare texts stays out of the code made for every row.
+    return F.when(_number_chars_only(c), F.coalesce(c.try_cast(type_name), F.get(F.transform(F.array(c), exact), F.lit(0))))
 
 
 def read_int(c: Column | str) -> Column:

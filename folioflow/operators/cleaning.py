@@ -66,9 +66,12 @@ def with_parsed_numbers(df: DataFrame) -> DataFrame:
     push a predicate on generated columns below the generator, so filters on
     typing results never get the parse expressions inlined (and repeated) into
     them; every text is read once however often its value is used above.
+
+    The texts are read in a step of their own below the generator.  Together with the
+    filters and joins above, the code would be too long for the JVM to compile.
     """
     parsed = F.struct(*[reader(F.col(raw)).alias(name) for raw, name, reader in _PARSED])
-    return df.select("*", F.inline(F.array(parsed)))
+    return df.select("*", parsed.alias("_numbers")).select(*df.columns, F.inline(F.array("_numbers")))
 
 
 def typed_values(rules: CurationRules) -> dict[str, Column]:
@@ -130,13 +133,26 @@ def type_valid_rows(df: DataFrame, rules: CurationRules, on_error: str) -> DataF
     return parsed.select(*[v.alias(k) for k, v in typed_values(rules).items()]).where(F.col("snapshot_date").isNotNull())
 
 
-def each_text_together(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+# About the most rows that one task groups.
+ROWS_A_TASK = 400_000
+# Tasks aren't made smaller than this to use more cores.
+_FEW_ROWS = 20_000
+
+
+def each_text_together(df: DataFrame, columns: Sequence[str], within: DataFrame | None = None) -> DataFrame:
     """``df`` with rows that are equal in ``columns`` in one partition, ready to be grouped by them.
 
     Grouping alone would first collect the distinct rows of each input file part in memory.
     Wide text compresses so well in Parquet that a part may hold tens of millions of rows.
+
+    Partitions are ranges of ``columns``, and there are as many as the rows need, so a task's
+    memory doesn't grow with the table.  ``within`` is a table that holds all rows of ``df``
+    and is cheaper to count.
     """
-    return df.repartition(*columns)
+    n_rows = (df if within is None else within).count()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    n = max(n_rows // ROWS_A_TASK, min(n_rows // _FEW_ROWS, cores)) + 1
+    return df.repartitionByRange(n, *columns)
 
 
 def typing_reason_rows(df: DataFrame, rules: CurationRules) -> DataFrame:

@@ -1,6 +1,7 @@
 """Curation rules on the hand-made history."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,3 +207,14 @@ def test_holdings_of_large_catalogs_are_brought_together_by_date(spark, capsys):
     c.holdings_by_date.explain()
     assert "REBALANCE_PARTITIONS_BY_COL" in capsys.readouterr().out
     assert c.holdings_by_date.count() == 10
+
+
+def test_the_jvm_can_compile_curation(spark, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        curation(spark, on_error="drop").holdings.explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM only interprets methods of 8000 bytes or more.
+    assert sizes and max(sizes) < 8000
