@@ -1,10 +1,10 @@
 """Byte-level BPE encoding in which each distinct word is merged once for the whole corpus.
 
-Texts are split into words (pre-tokens).  Every block of documents sends its distinct words,
-with the positions where they stand, to the task that owns the word; that task encodes a word
-once, however many blocks have it, and sends the ids back to the blocks, which put them in
-order.  Words of one block for one owner travel as one row of packed arrays, so the shuffles
-carry about two bytes for each word of text.  Decoding looks ids up in the table of token bytes.
+Texts are split into words (pre-tokens).  Every block of documents sends its distinct words
+to the tasks that own them, which encode a word once, however many blocks have it, and send the
+ids to the block.  Where the words stand in the block goes there directly, in the same shuffle
+as the words, which is written once and read twice.  Decoding looks ids up in the table of
+token bytes.
 """
 
 from __future__ import annotations
@@ -28,8 +28,9 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # Words in a block of documents.
 BLOCK_WORDS = 2_000_000
 
-_SENT = "block string, owner int, words binary, word_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
-_ENCODED = "block string, ids binary, id_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
+# A row holds either some of a block's distinct words, for their owner, or where all of them stand.
+_SENT = "to string, block string, owner int, words binary, word_ends binary, gaps binary, counts binary, doc_ids binary, doc_ends binary"
+_ENCODED = "block string, owner int, ids binary, sizes binary"
 
 
 def _record(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -71,7 +72,7 @@ def _from_planes(packed: bytes) -> np.ndarray:
 
 
 def _split_block(block: str, owned_by: int, doc_ids: list, number: dict[str, int], found: array, ends: list[int]) -> list[tuple]:
-    """One row for each owner: its distinct words and where they stand in the block.
+    """One row for each owner with its distinct words, and one that tells where they stand in the block.
 
     ``number`` numbers the distinct words, ``found`` has the number of every word of the text.
     """
@@ -81,22 +82,22 @@ def _split_block(block: str, owned_by: int, doc_ids: list, number: dict[str, int
     rank[np.fromiter(map(number.__getitem__, distinct), np.int64, len(distinct))] = np.arange(len(distinct))
     index = rank[np.frombuffer(found, np.int32)] if len(found) else np.zeros(0, np.int64)
     owners = np.fromiter((zlib.crc32(w.encode()) % owned_by for w in distinct), np.int64, len(distinct))
+    by_owner = np.argsort(owners, kind="stable")
     # Positions by owner, then by word, then ascending.
-    order = np.lexsort((index, owners[index]))
-    counts = np.bincount(index, minlength=len(distinct))
-    rows, at = [], 0
+    places = np.lexsort((index, owners[index]))
+    counts = np.bincount(index, minlength=len(distinct))[by_owner]
+    gaps = np.diff(places, prepend=0)
+    firsts = np.cumsum(counts)[:-1]
+    gaps[firsts] = places[firsts]  # a word's first place is absolute
     ids = pa.array(doc_ids, pa.int64())
     about = (ids.fill_null(0).to_numpy().tobytes() + ids.is_null().cast(pa.int8()).to_numpy().tobytes(), np.array(ends, "<i8").tobytes())
-    for owner in range(owned_by):
-        mine = np.flatnonzero(owners == owner)
-        n = int(counts[mine].sum())
-        if n or owner == 0:  # the first row also tells the block's documents
+    rows = [(block, block, None, None, None, _planes(gaps), _planes(counts), *about)]
+    for mine in np.split(by_owner, np.flatnonzero(np.diff(owners[by_owner])) + 1):
+        if len(mine):
             raw = [distinct[i].encode() for i in mine]
-            places = order[at : at + n]
-            gaps = np.diff(places, prepend=0)
-            gaps[np.cumsum(counts[mine])[:-1]] = places[np.cumsum(counts[mine])[:-1]]  # a word's first place is absolute
-            rows.append((block, owner, _squeezed(b"".join(raw)), _planes(np.fromiter(map(len, raw), np.int64, len(raw))), _planes(gaps), _planes(counts[mine]), *(about if owner == 0 else (None, None))))
-        at += n
+            owner = int(owners[mine[0]])
+            sizes = np.fromiter(map(len, raw), np.int64, len(raw))
+            rows.append((f"owner {owner}", block, owner, _squeezed(b"".join(raw)), _planes(sizes), None, None, None, None))
     return rows
 
 
@@ -140,43 +141,41 @@ def encode(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
         known = _Encoder(vocabulary)
         for batch in batches:
             rows = []
-            for r in batch.to_pylist():
+            for r in batch.filter(batch.column("words").is_valid()).to_pylist():
                 ends = np.cumsum(_from_planes(r["word_ends"])).tolist()
                 words = zstandard.decompress(r["words"])
                 ids = [known[words[a:b]] for a, b in zip([0, *ends], ends, strict=False)]
                 sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-                rows.append((r["block"], _planes(np.frombuffer(b"".join(ids), "<u4")), _planes(sizes), r["gaps"], r["counts"], r["doc_ids"], r["doc_ends"]))
+                rows.append((r["block"], r["owner"], _planes(np.frombuffer(b"".join(ids), "<u4")), _planes(sizes)))
             yield _record(_ENCODED, rows)
 
     n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(lambda batches: _send_words(batches, n), _SENT)
-    encoded = sent.repartition(n, "owner").mapInArrow(encode_words, _ENCODED)
-    return encoded.groupBy("block").applyInArrow(_reassemble, "doc_id long, ids binary")
+    shared = sent.repartition(n, "to")
+    encoded = shared.mapInArrow(encode_words, _ENCODED)
+    return encoded.groupBy("block").cogroup(shared.groupBy("to")).applyInArrow(_reassemble, "doc_id long, ids binary")
 
 
-def _reassemble(table: pa.Table) -> pa.Table:
-    """Put the ids of a block's words in the order of the text."""
-    rows = table.to_pylist()
-    about = next(r for r in rows if r["doc_ids"] is not None)
+def _reassemble(encoded: pa.Table, sent: pa.Table) -> pa.Table:
+    """Put the ids of a block's words in the order of the text; rows sent to an owner give nothing."""
+    about = sent.slice(0, 1).to_pylist()[0] if sent.num_rows else {"gaps": None}
+    if about["gaps"] is None:
+        return pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})
     ends = np.frombuffer(about["doc_ends"], "<i8")
     doc_ids = pa.array(np.frombuffer(about["doc_ids"][: 8 * len(ends)], "<i8"), mask=np.frombuffer(about["doc_ids"][8 * len(ends) :], bool))
-    total = int(ends[-1])
-    size_at, from_at, stock, base = np.zeros(total, np.int64), np.zeros(total, np.int64), [], 0
-    for r in rows:
-        counts, gaps, sizes, ids = (_from_planes(r[c]) for c in ("counts", "gaps", "id_ends", "ids"))
-        if not len(gaps):
-            continue
-        # Gaps restart at each word: take off what the running sum had before it.
-        firsts = np.cumsum(counts) - counts
-        sums = np.cumsum(gaps)
-        places = sums - np.repeat(sums[firsts] - gaps[firsts], counts)
-        size_at[places] = np.repeat(sizes, counts)
-        from_at[places] = np.repeat(base + np.cumsum(sizes) - sizes, counts)
-        stock.append(ids.astype("<u4"))
-        base += len(ids)
+    rows = encoded.sort_by("owner").to_pylist()
+    none = np.zeros(0, np.int64)
+    sizes, stock = (np.concatenate([none, *(_from_planes(r[c]) for r in rows)]) for c in ("sizes", "ids"))
+    counts, gaps = _from_planes(about["counts"]), _from_planes(about["gaps"])
+    # Gaps restart at each word: take off what the running sum had before it.
+    firsts, sums = np.cumsum(counts) - counts, np.cumsum(gaps)
+    places = sums - np.repeat(sums[firsts] - gaps[firsts], counts)
+    size_at, from_at = np.zeros(len(gaps), np.int64), np.zeros(len(gaps), np.int64)
+    size_at[places] = np.repeat(sizes, counts)
+    from_at[places] = np.repeat(np.cumsum(sizes) - sizes, counts)
     after = np.cumsum(size_at)
-    take = np.repeat(from_at - (after - size_at), size_at) + np.arange(after[-1] if total else 0)
-    ids = (np.concatenate(stock) if stock else np.zeros(0, "<u4"))[take]
+    take = np.repeat(from_at - (after - size_at), size_at) + np.arange(size_at.sum())
+    ids = stock.astype("<u4")[take]
     cuts = np.concatenate([[0], after])[np.concatenate([[0], ends])]
     return pa.table({"doc_id": doc_ids, "ids": pa.array([ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
