@@ -12,5 +12,7 @@ def valid_date(year: Column, month: Column, day: Column) -> Column:
     Day 31 of a 30-day month or 29 February of a common year give null rather
     than an error, whatever the session's ANSI setting.
     """
-    midnight = F.try_make_timestamp(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(year.between(0, 9999), midnight.cast("date"))
+    leap = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
+    last = F.when(month == 2, F.when(leap, 29).otherwise(28)).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    real = year.between(0, 9999) & month.between(1, 12) & (day >= 1) & (day <= last)
+    return F.when(real, F.make_date(year, month, day))

@@ -87,8 +87,12 @@ class Curation:
     # -- stage 2 -----------------------------------------------------------
     @property
     def distinct_raw(self) -> DataFrame:
-        """One row per distinct eleven-text combination among kept rows."""
-        return each_text_together(self.kept, RAW_COLUMNS, within=self.raw).distinct()
+        """One row per distinct eleven-text combination among kept rows.
+
+        The texts are compared as one value: a row is hashed and copied whole, not text by text.
+        """
+        rows = self.kept.select(F.struct(*RAW_COLUMNS).alias("_row"))
+        return each_text_together(rows, ["_row"], within=self.raw).distinct().select("_row.*")
 
     # -- stage 3 -----------------------------------------------------------
     @property

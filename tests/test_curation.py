@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture_rows import HAND_ROWS, catalogs, raw_frame
+from folioflow.functions import valid_date
 from folioflow.operators import cleaning
 from folioflow.plans import audits, reports
 from folioflow.plans.curation import Curation
@@ -218,3 +219,23 @@ def test_the_jvm_can_compile_curation(spark, capsys):
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     # The JVM only interprets methods of 8000 bytes or more.
     assert sizes and max(sizes) < 8000
+
+
+def test_duplicates_are_compared_as_whole_rows(spark, capsys):
+    curation(spark).distinct_raw.explain()
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", capsys.readouterr().out)
+    assert keys and all(len(k.split(", ")) == 1 for k in keys)
+
+
+def test_dates_are_those_of_the_calendar(spark):
+    parts = [(y, m, d) for y in (-1, 0, 1900, 2000, 2023, 2024, 9999, 10000) for m in range(14) for d in range(33)]
+    found = spark.createDataFrame([*parts, (None, 1, 1)], "y int, m int, d int").select("y", "m", "d", valid_date(F.col("y"), F.col("m"), F.col("d")).cast("string").alias("date"))
+
+    def expected(y, m, d):
+        try:
+            datetime.date(y or 2000, m, d)  # year 0 is a leap year, too
+        except (ValueError, TypeError):
+            return None
+        return f"{y:04}-{m:02}-{d:02}"
+
+    assert {r[:3]: r.date for r in found.collect()} == {p: expected(*p) for p in parts} | {(None, 1, 1): None}
