@@ -239,3 +239,8 @@ def test_dates_are_those_of_the_calendar(spark):
         return f"{y:04}-{m:02}-{d:02}"
 
     assert {r[:3]: r.date for r in found.collect()} == {p: expected(*p) for p in parts} | {(None, 1, 1): None}
+
+
+def test_each_way_to_write_a_date_is_read_once(spark, capsys):
+    curation(spark)._date_texts.explain()
+    assert re.search(r"HashAggregate\(keys=\[ingestion_year#\d+, ingestion_month#\d+, ingestion_day#\d+\]", capsys.readouterr().out)
