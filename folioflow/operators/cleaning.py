@@ -134,7 +134,7 @@ def type_valid_rows(df: DataFrame, rules: CurationRules, on_error: str) -> DataF
 
 
 # About the most rows that one task groups.
-ROWS_A_TASK = 400_000
+ROWS_A_TASK = 200_000
 # Tasks aren't made smaller than this to use more cores.
 _FEW_ROWS = 20_000
 

@@ -244,3 +244,8 @@ def test_dates_are_those_of_the_calendar(spark):
 def test_each_way_to_write_a_date_is_read_once(spark, capsys):
     curation(spark)._date_texts.explain()
     assert re.search(r"HashAggregate\(keys=\[ingestion_year#\d+, ingestion_month#\d+, ingestion_day#\d+\]", capsys.readouterr().out)
+
+
+def test_a_task_groups_few_rows(spark, capsys):
+    cleaning.each_text_together(spark.range(4_000_000), ["id"]).explain()
+    assert int(re.search(r"rangepartitioning\(id#\w+ ASC NULLS FIRST, (\d+)\)", capsys.readouterr().out)[1]) > 20
