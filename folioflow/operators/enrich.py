@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioflow.sources.tables import Catalogs
+from folioflow.sources.tables import Catalogs, PreparedCatalogs
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -32,11 +32,11 @@ def catalog_keys(catalogs: Catalogs) -> Catalogs:
     )
 
 
-def prepared_catalogs(catalogs: Catalogs, max_rows: int) -> Catalogs:
+def prepared_catalogs(catalogs: Catalogs, max_rows: int) -> PreparedCatalogs:
     keyed = catalog_keys(catalogs)
     tables = (keyed.assets, keyed.risk_profiles, keyed.segments)
     prepared = [broadcast_if_small(t, max_rows) for t in tables]
-    return Catalogs(*prepared, broadcast=all(p is not t for p, t in zip(prepared, tables, strict=True)))
+    return PreparedCatalogs(*prepared, broadcast=all(p is not t for p, t in zip(prepared, tables, strict=True)))
 
 
 def enrich(typed: DataFrame, catalogs: Catalogs) -> DataFrame:

@@ -33,7 +33,7 @@ from folioflow.operators.cleaning import (
 from folioflow.functions import read_int, valid_date
 from folioflow.operators.enrich import enrich, has_all_codes, prepared_catalogs
 from folioflow.rules import HOLDINGS_COLUMNS, RAW_COLUMNS, CurationRules
-from folioflow.sources.tables import Catalogs, Inputs
+from folioflow.sources.tables import Catalogs, Inputs, PreparedCatalogs
 
 # Snapshot dates looked up at a time when the newest ones are searched.
 _DATES_AT_ONCE = 16
@@ -61,7 +61,7 @@ class Curation:
         return cls(inputs.raw, inputs.catalogs, on_error=on_error, rules=rules)
 
     @cached_property
-    def catalogs(self) -> Catalogs:
+    def catalogs(self) -> PreparedCatalogs:
         """Catalogs keyed for the joins, each broadcast when proven small."""
         return prepared_catalogs(self._catalogs, self.rules.broadcast_max_rows)
 

@@ -25,12 +25,18 @@ def table_path(folder: str, name: str) -> str:
 
 @dataclass(frozen=True)
 class Catalogs:
-    """The three code catalogs curation joins to; ``broadcast`` tells that joins with all of them need no shuffle."""
+    """The three code catalogs curation joins to."""
 
     assets: DataFrame
     risk_profiles: DataFrame
     segments: DataFrame
-    broadcast: bool = False
+
+
+@dataclass(frozen=True)
+class PreparedCatalogs(Catalogs):
+    """Catalogs ready to be joined; ``broadcast`` tells that joins with all of them need no shuffle."""
+
+    broadcast: bool
 
 
 @dataclass(frozen=True)
