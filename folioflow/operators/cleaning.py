@@ -133,10 +133,12 @@ def type_valid_rows(df: DataFrame, rules: CurationRules, on_error: str) -> DataF
     return parsed.select(*[v.alias(k) for k, v in typed_values(rules).items()]).where(F.col("snapshot_date").isNotNull())
 
 
-# About the most rows that one task groups.
+# About the rows that one task groups.
 ROWS_A_TASK = 200_000
 # Tasks aren't made smaller than this to use more cores.
 _FEW_ROWS = 20_000
+# A task can group this many rows, where smaller tasks would take more memory elsewhere.
+_MANY_ROWS = 2_500_000
 
 
 def each_text_together(df: DataFrame, columns: Sequence[str], within: DataFrame | None = None) -> DataFrame:
@@ -146,12 +148,19 @@ def each_text_together(df: DataFrame, columns: Sequence[str], within: DataFrame
     Wide text compresses so well in Parquet that a part may hold tens of millions of rows.
 
     Partitions are ranges of ``columns``, and there are as many as the rows need, so a task's
-    memory doesn't grow with the table.  ``within`` is a table that holds all rows of ``df``
-    and is cheaper to count.
+    memory stays bounded.  ``within`` is a table that holds all rows of ``df`` and is cheaper
+    to count.
+
+    Up to a number of partitions, Spark writes each row straight to the file of its partition.
+    With more, a task first collects the rows of its whole input part in memory.  So there are
+    more only if tasks would otherwise have too many rows to group.
     """
     n_rows = (df if within is None else within).count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    n = max(n_rows // ROWS_A_TASK, min(n_rows // _FEW_ROWS, cores)) + 1
+    context = df.sparkSession.sparkContext
+    n = max(n_rows // ROWS_A_TASK, min(n_rows // _FEW_ROWS, context.defaultParallelism)) + 1
+    written_straight = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if n > written_straight and n_rows < written_straight * _MANY_ROWS:
+        n = written_straight
     return df.repartitionByRange(n, *columns)
 
 

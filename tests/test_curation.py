@@ -249,3 +249,15 @@ def test_each_way_to_write_a_date_is_read_once(spark, capsys):
 def test_a_task_groups_few_rows(spark, capsys):
     cleaning.each_text_together(spark.range(4_000_000), ["id"]).explain()
     assert int(re.search(r"rangepartitioning\(id#\w+ ASC NULLS FIRST, (\d+)\)", capsys.readouterr().out)[1]) > 20
+
+
+def test_large_tables_are_shuffled_without_collecting_input_parts_in_memory(spark, capsys, monkeypatch):
+    def n_partitions(n_rows):
+        cleaning.each_text_together(spark.range(n_rows), ["id"]).explain()
+        return int(re.search(r"rangepartitioning\(id#\w+ ASC NULLS FIRST, (\d+)\)", capsys.readouterr().out)[1])
+
+    # Up to 200 partitions, Spark writes rows straight to the files of their partitions.
+    assert n_partitions(80_000_000) == 200
+    # Tasks that would have too many rows to group are still made smaller.
+    monkeypatch.setattr(cleaning, "_MANY_ROWS", 300_000)
+    assert n_partitions(80_000_000) == 401
